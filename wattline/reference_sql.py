@@ -1,0 +1,18 @@
+"""DuckDB reference SQL for queries whose result SQL can state exactly.
+
+Each ``.sql`` file beside the code that computes the same result is named for
+what it computes. The tables are expected as views under their own names.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def all_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``.sql`` file in ``wattline/sql``."""
+    out = {}
+    for item in resources.files("wattline.sql").iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

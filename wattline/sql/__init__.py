@@ -1,0 +1 @@
+"""DuckDB reference SQL files, one per query, named for what they compute."""
