@@ -136,3 +136,37 @@ def gold_rows(path):
                 g[c] = 0 if c in ("user_id", "related_id") else 0.0
         out[key] = g
     return out
+
+
+def raw_leaf_texts(path):
+    """Payload leaves as written: numbers keep their literal text; NaN and null are missing."""
+    out = {}
+    for r in pq.read_table(path).to_pylist():
+        rid = (r["msg_partition"], r["msg_offset"])
+        text = decode(r["value"])
+        try:
+            obj = json.loads(text, parse_float=str, parse_int=str, parse_constant=lambda c: None) if text else None
+        except ValueError:
+            obj = None
+        data = obj.get("data") if isinstance(obj, dict) else None
+        data = data if isinstance(data, dict) else {}
+        row = {}
+        for f in PAYLOAD:
+            v = data.get(f)
+            row[f] = v if v is None or isinstance(v, str) else json.dumps(v)
+        out[rid] = row
+    return out
+
+
+def rejected(path):
+    """Distinct records silver drops, with their reason."""
+    out = {}
+    for rec in flat_records(path):
+        rid = (rec["msg_partition"], rec["msg_offset"])
+        if not rec["is_object"]:
+            out[rid] = "not_json"
+        elif rec["country"] is None:
+            out[rid] = "missing_country"
+        elif rec["year"] is None:
+            out[rid] = "missing_year"
+    return out

@@ -38,14 +38,20 @@ FILLED_MEASURES = tuple(m for m in MEASURES if m != "energy_per_gdp")
 # quotes, "1995.0" years and bare NaN tokens are all handled by one rule.
 PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
 
-# The envelope as the refine job reads it; ids are typed leniently by from_json.
+# Name of the field that receives the text of a value that is not a JSON object.
+CORRUPT = "_corrupt_record"
+
+# The envelope as the refine job reads it. Every leaf is text, so a JSON object
+# always parses and only a value that is not a JSON object (junk, empty,
+# truncated) fills the corrupt-record field; ids are typed afterwards.
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.StringType()),
-        T.StructField("user_id", T.IntegerType()),
+        T.StructField("user_id", T.StringType()),
         T.StructField("event_type", T.StringType()),
-        T.StructField("related_id", T.IntegerType()),
+        T.StructField("related_id", T.StringType()),
         T.StructField("data", PAYLOAD_SCHEMA),
+        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
@@ -57,7 +63,7 @@ ENVELOPE_TEXT_SCHEMA = T.StructType(
 # Spark's JSON reader writes a bare NaN token back out as the quoted text "NaN".
 _QUOTED_NAN = '"NaN"'
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def decode_utf8(value: Column | str) -> Column:
@@ -67,16 +73,26 @@ def decode_utf8(value: Column | str) -> Column:
 
 
 def parse_envelope(text: Column | str, data_as_text: bool = False) -> Column:
-    """Parse message text into the envelope struct.
+    """Parse message text into the envelope struct (all leaves as text).
 
-    Text that is not a JSON object gives a NULL struct. A field of the wrong
-    type (``"user_id": "oops"``) is NULL while the other fields are kept.
+    Use :func:`is_object` on the result to tell a JSON object from junk.
     """
     text = F.col(text) if isinstance(text, str) else text
     schema = ENVELOPE_TEXT_SCHEMA if data_as_text else ENVELOPE_SCHEMA
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+def is_object(envelope: Column) -> Column:
+    """Whether the parsed text was a JSON object (false for junk, empty or truncated text)."""
+    return envelope.isNotNull() & envelope[CORRUPT].isNull()
+
+
+def json_int(text: Column) -> Column:
+    """An integer field: the text of a JSON integer as int; anything else NULL."""
+    digits = F.regexp_extract(text, r"^-?[0-9]+$", 0)
+    return F.when(digits != F.lit(""), digits).try_cast("int")
+
+
 def payload_text(leaf: Column) -> Column:
     """A payload leaf read as text, with a bare NaN token made missing."""
     return F.when(leaf != F.lit(_QUOTED_NAN), leaf)

@@ -28,6 +28,8 @@ from wattline.functions.messages import (
     MEASURES,
     PAYLOAD_FIELDS,
     decode_utf8,
+    is_object,
+    json_int,
     lenient_double,
     lenient_int,
     parse_envelope,
@@ -73,21 +75,22 @@ def parse_text(decoded: DataFrame, text_col: str = "raw_message") -> DataFrame:
     # above it, so Catalyst cannot inline (and repeat) the parse inside them.
     parsed = decoded.select("*", F.explode(F.array(parse_envelope(text_col))).alias("_env"))
     env = F.col("_env")
+    ok = is_object(env)
     payload = {f: payload_text(env["data"][f]) for f in PAYLOAD_FIELDS}
     fields: dict[str, Column] = {
         "event_timestamp": env["timestamp"],
-        "user_id": env["user_id"],
+        "user_id": json_int(env["user_id"]),
         "event_type": env["event_type"],
-        "related_id": env["related_id"],
+        "related_id": json_int(env["related_id"]),
         "country": payload["country"],
         "year": lenient_int(payload["year"]),
     }
     fields.update({m: lenient_double(payload[m]) for m in MEASURES})
     return parsed.select(
         *keep,
-        *[col.alias(name) for name, col in fields.items()],
+        *[F.when(ok, col).alias(name) for name, col in fields.items()],
         F.col(text_col).alias("raw_message"),
-        env.isNotNull().alias("is_object"),
+        F.coalesce(ok, F.lit(False)).alias("is_object"),
     )
 
 

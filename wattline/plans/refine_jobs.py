@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.messages import PAYLOAD_FIELDS, data_json, decode_utf8, parse_envelope, payload_text, raw_number_text
+from wattline.functions.messages import (
+    PAYLOAD_FIELDS,
+    data_json,
+    decode_utf8,
+    is_object,
+    json_int,
+    parse_envelope,
+    payload_text,
+    raw_number_text,
+)
 from wattline.operators import refine
 from wattline.sources import tables, workspace
 
@@ -31,14 +40,15 @@ def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     msgs = tables.messages(spark, tables_dir)
     text = msgs.select("msg_partition", "msg_offset", decode_utf8("value").alias("raw"))
     env = text.select("msg_partition", "msg_offset", F.explode(F.array(parse_envelope("raw", data_as_text=True))).alias("e"))
+    ok = is_object(F.col("e"))
     out = env.select(
         "msg_partition",
         "msg_offset",
-        F.col("e.timestamp").alias("event_timestamp"),
-        F.col("e.user_id").alias("user_id"),
-        F.col("e.event_type").alias("event_type"),
-        F.col("e.related_id").alias("related_id"),
-        data_json(F.col("e.data")).alias("data_json"),
+        F.when(ok, F.col("e.timestamp")).alias("event_timestamp"),
+        F.when(ok, json_int(F.col("e.user_id"))).alias("user_id"),
+        F.when(ok, F.col("e.event_type")).alias("event_type"),
+        F.when(ok, json_int(F.col("e.related_id"))).alias("related_id"),
+        F.when(ok, data_json(F.col("e.data"))).alias("data_json"),
     )
     return refine.distinct_records(out)
 
@@ -49,8 +59,9 @@ def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = msgs.select("msg_partition", "msg_offset", decode_utf8("value").alias("raw"))
     env = text.select("msg_partition", "msg_offset", "raw", F.explode(F.array(parse_envelope("raw"))).alias("e"))
     cols = []
+    ok = is_object(F.col("e"))
     for f in PAYLOAD_FIELDS:
-        parsed = payload_text(F.col("e.data")[f])
+        parsed = F.when(ok, payload_text(F.col("e.data")[f]))
         # Numbers keep the text they were written with; strings their content.
         cols.append(F.when(parsed.isNotNull(), F.coalesce(raw_number_text(F.col("raw"), f), parsed)).alias(f))
     return refine.distinct_records(env.select("msg_partition", "msg_offset", *cols))
