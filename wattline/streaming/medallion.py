@@ -153,23 +153,32 @@ class SilverMerge:
         )
 
 
-def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True) -> StreamingQuery:
+def _layer_reader(spark: SparkSession, files_per_batch: int | None):
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
+def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True,
+                 files_per_batch: int | None = None) -> StreamingQuery:
     """Parse, validate, fill and deduplicate the bronze stream into silver."""
-    stream = spark.readStream.schema(BRONZE_SCHEMA).parquet(layout.bronze)
+    stream = _layer_reader(spark, files_per_batch).schema(BRONZE_SCHEMA).parquet(layout.bronze)
     writer = stream.writeStream.foreachBatch(SilverMerge(layout)).option("checkpointLocation", layout.checkpoint("silver"))
     return _trigger(writer, bounded).start()
 
 
-def gold_stream(spark: SparkSession, layout: Layout) -> DataFrame:
+def gold_stream(spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
     """The silver stream enriched to gold."""
-    silver = spark.readStream.schema(SILVER_SCHEMA).parquet(layout.silver)
+    silver = _layer_reader(spark, files_per_batch).schema(SILVER_SCHEMA).parquet(layout.silver)
     return refine.enrich_gold(silver.select(*refine.SILVER_COLUMNS))
 
 
-def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True) -> StreamingQuery:
+def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
+               files_per_batch: int | None = None) -> StreamingQuery:
     """Append the enriched silver stream to the gold table."""
     writer = (
-        gold_stream(spark, layout)
+        gold_stream(spark, layout, files_per_batch)
         .writeStream.format("parquet")
         .option("path", layout.gold)
         .option("checkpointLocation", layout.checkpoint("gold"))
@@ -192,9 +201,14 @@ def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, row
 
 
 def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet",
-                  options: dict | None = None, bounded: bool = True, console: bool = False) -> list[StreamingQuery]:
+                  options: dict | None = None, bounded: bool = True, console: bool = False,
+                  files_per_batch: int | None = None) -> list[StreamingQuery]:
     """Keep bronze, silver and gold current from one source.
 
+    ``options`` go to the source (for example ``maxFilesPerTrigger`` or
+    ``maxOffsetsPerTrigger``); ``files_per_batch`` caps the files each
+    downstream layer takes per micro-batch.
+
     Bounded: process everything available now, layer by layer, and return.
     Unbounded: start all layers on the default trigger and block until any
     query stops (its exception, if any, is raised).
@@ -203,8 +217,8 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
         done = []
         for start in (
             lambda: start_bronze(spark, source, layout, fmt, options, True),
-            lambda: start_silver(spark, layout, True),
-            lambda: start_gold(spark, layout, True),
+            lambda: start_silver(spark, layout, True, files_per_batch),
+            lambda: start_gold(spark, layout, True, files_per_batch),
         ):
             q = start()
             q.awaitTermination()
@@ -217,8 +231,8 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
     _ensure_tables(spark, layout)
     queries = [
         start_bronze(spark, source, layout, fmt, options, False),
-        start_silver(spark, layout, False),
-        start_gold(spark, layout, False),
+        start_silver(spark, layout, False, files_per_batch),
+        start_gold(spark, layout, False, files_per_batch),
     ]
     if console:
         queries.append(start_console(spark, layout, False))
