@@ -21,7 +21,8 @@ def _bounds(values: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max")
     )
     same = F.col("_min") == F.col("_max")
-    return agg.select(
+    # A global aggregate over no rows still yields one row; it has no edges.
+    return agg.where(F.col("_n") > 0).select(
         *group,
         "_n",
         F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
@@ -177,7 +178,8 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
-            r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+            # greatest/least skip NULLs, so clamp only a defined r.
+            r = F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
         entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
         if a != b:
             entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
