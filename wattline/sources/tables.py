@@ -27,9 +27,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer partitions.
+
+    JSON parsing is CPU-bound per record. A large input already scans as many
+    more partitions than cores, and is returned unchanged (no shuffle); a small
+    file stored as a single row group would otherwise be parsed by one task.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message topic as a table: msg_offset, msg_partition, publish_time, value."""
-    return read_table(spark, tables_dir, MESSAGES)
+    """The message topic as a table: msg_offset, msg_partition, publish_time, value.
+
+    Spread over the cores when the scan is narrower than the cluster (see
+    :func:`spread`), since every consumer parses each message.
+    """
+    return spread(read_table(spark, tables_dir, MESSAGES))
 
 
 def panel(spark: SparkSession, tables_dir: str) -> DataFrame:

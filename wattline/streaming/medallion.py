@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.messages import decode_utf8
 from wattline.operators import refine
+from wattline.sources import tables as topic_tables
 from wattline.sources import topic
 
 BRONZE_SCHEMA = T.StructType(
@@ -136,7 +137,8 @@ class SilverMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        admitted = refine.admit(refine.parse_text(batch.select("msg_offset", "msg_partition", "publish_time", "raw_message")))
+        records = topic_tables.spread(batch.select("msg_offset", "msg_partition", "publish_time", "raw_message"))
+        admitted = refine.admit(refine.parse_text(records))
         candidates = refine.earliest_per_key(admitted)
         seen = self._admitted_keys(spark, batch_id)
         if seen is not None:
