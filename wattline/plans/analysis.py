@@ -14,16 +14,15 @@ from pyspark.sql import functions as F
 from wattline.operators import models, runs, stats
 from wattline.operators.refine import EVENT_KEY
 from wattline.plans.dashboard_jobs import PROFILE_COLUMNS
-from wattline.plans.refine_jobs import gold
+from wattline.plans.refine_jobs import GOLD_LOGIC, gold
 from wattline.sources import csv_files, workspace
+from wattline.sources.materialize import materialized
 
 
-def _frame(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """The training frame over gold, materialised in the run folder."""
-    run_dir = run_dir or workspace.new_run_dir(spark, "training")
-    path = f"{run_dir}/training_frame"
-    models.training_frame(gold(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+def _frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training frame over gold, written once per version of gold and read back."""
+    g = gold(spark, tables_dir)
+    return materialized("training_frame", g, EVENT_KEY, models.training_frame, salt=GOLD_LOGIC)
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,8 +81,8 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(models.importances(forest), "feature string, importance double")
 
 
-def _compare(spark: SparkSession, tables_dir: str, run_dir: str | None = None):
-    frame = _frame(spark, tables_dir, run_dir)
+def _compare(spark: SparkSession, tables_dir: str):
+    frame = _frame(spark, tables_dir)
     train, test = models.random_split(frame)
     return models.compare(train, test), frame
 
@@ -117,7 +116,7 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     comparison needs no join.
     """
     run_dir = workspace.new_run_dir(spark, "models")
-    (rows, fitted), frame = _compare(spark, tables_dir, run_dir)
+    (rows, fitted), frame = _compare(spark, tables_dir)
     out = []
     for i, name in enumerate(models.MODEL_ORDER):
         path = f"{run_dir}/runs/{i:02d}-{name}/model"
@@ -139,7 +138,7 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = gold(spark, tables_dir)
     gold_path = f"{run_dir}/gold_dashboard"
     csv_files.write_csv(g, gold_path)
-    (rows, _), _ = _compare(spark, tables_dir, run_dir)
+    (rows, _), _ = _compare(spark, tables_dir)
     csv_files.write_csv(models.results_frame(spark, rows), f"{run_dir}/model_results")
     return csv_files.read_csv(spark, gold_path, g.schema)
 
@@ -163,7 +162,8 @@ def carbon_model_training(spark: SparkSession, tables_dir: str, experiment: str
     stats.kde_curve(g, "renewable_ratio", 30, 200).write.parquet(f"{run_dir}/renewable_density")
     stats.correlation_matrix(g, [*models.FEATURES, models.LABEL]).write.parquet(f"{run_dir}/correlation")
 
-    frame = _frame(spark, tables_dir, run_dir)
+    frame = _frame(spark, tables_dir)
+    frame.write.parquet(f"{run_dir}/training_frame")
     train, test = models.random_split(frame)
     test = test.persist()
     rows, fitted = models.compare(train, test)

@@ -23,11 +23,26 @@ from wattline.functions.messages import (
 )
 from wattline.operators import refine
 from wattline.sources import tables, workspace
+from wattline.sources.materialize import materialized
+
+# Version of the refine logic behind materialized gold tables.
+GOLD_LOGIC = "refine-1"
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold over the whole topic, computed in batch."""
-    return refine.gold_from_messages(tables.messages(spark, tables_dir))
+    """Gold over the whole topic, refined in batch once per version of the topic.
+
+    The table is written under the shared checkpoint folder and scanned by
+    every later job over the same topic (see ``wattline.sources.materialize``).
+    """
+    raw = tables.read_table(spark, tables_dir, tables.MESSAGES)
+    return materialized(
+        "gold",
+        raw,
+        ("msg_partition", "msg_offset", "publish_time"),
+        lambda m: refine.gold_from_messages(tables.spread(m)),
+        salt=GOLD_LOGIC,
+    )
 
 
 def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
