@@ -153,3 +153,12 @@ def test_assemble_features(spark, sf0001, gold_rows):
 def test_no_label_is_dropped(spark, sf0001):
     frame = models.training_frame(refine_jobs.gold(spark, sf0001))
     assert frame.where(F.col("label").isNull()).count() == 0
+
+
+def test_dashboard_export_reads_back_gold(spark, sf0001):
+    back = analysis.dashboard_export(spark, sf0001)
+    gold = refine_jobs.gold(spark, sf0001)
+    assert back.columns == gold.columns
+    cols = [c for c in gold.columns if c != "ingestion_time"]
+    assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(
+        map(tuple, gold.select(*cols).collect()), key=repr)

@@ -60,11 +60,21 @@ def test_publish_count_and_round_trip(spark, sf0001, scratch):
     assert written.count() == n
     assert written.select("msg_partition", "msg_offset").distinct().count() == n
     texts = [r.v for r in written.select(F.col("value").cast("string").alias("v")).collect()]
-    countries = sorted(json.loads(t)["data"]["country"] for t in texts)
-    expected = sorted("0" if c is None else c for c in pq.read_table(f"{sf0001}/energy_panel.parquet").column("country").to_pylist())
-    assert countries == expected
+    countries = [json.loads(t)["data"]["country"] for t in texts]
+    panel_countries = pq.read_table(f"{sf0001}/energy_panel.parquet").column("country").to_pylist()
+    # A missing text cell is published as the JSON number 0.
+    assert countries.count(0) == panel_countries.count(None)
+    assert sorted(c for c in countries if c != 0) == sorted(c for c in panel_countries if c is not None)
 
 
 def test_publish_query_reports_count(spark, sf0001):
     rows = publishing.publish_panel_messages(spark, sf0001).collect()
     assert {r.n_published for r in rows} == {len(rows)}
+
+
+def test_missing_text_published_as_number(spark, scratch):
+    df = spark.createDataFrame([(None, 2000, None, None)], "country string, year bigint, iso_code string, gdp double")
+    publishing.publish_panel(spark, df, scratch)
+    (text,) = [r.v for r in topic.read_batch(spark, scratch).select(F.col("value").cast("string").alias("v")).collect()]
+    data = json.loads(text)["data"]
+    assert data == {"country": 0, "year": 2000, "iso_code": 0, "gdp": 0.0}

@@ -171,7 +171,10 @@ def save(model, path: str) -> None:
     PipelineModel(stages=[model]).write().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    """Load a model saved by :func:`save`."""
-    return PipelineModel.load(path)
+def load(path: str, session=None) -> PipelineModel:
+    """Load a model saved by :func:`save`, optionally through another session."""
+    reader = PipelineModel.read()
+    if session is not None:
+        reader = reader.session(session)
+    return reader.load(path)
 

@@ -1,6 +1,7 @@
 """Publishing the source panel as event messages, and reconciling the topic.
 
-The publisher fills missing cells with 0, wraps each panel row in the event
+The publisher fills missing cells with 0 (missing text becomes the JSON number
+0, as a zero-filling producer writes it), wraps each panel row in the event
 envelope and encodes it as JSON text, all with built-in expressions. The
 envelope's user, event type and related id are drawn from a hash of the row's
 content, so republishing the same row yields the same message key and the
@@ -32,13 +33,17 @@ def panel_fields(panel: DataFrame) -> DataFrame:
     return panel.select(*cols)
 
 
-def zero_fill(panel: DataFrame) -> DataFrame:
-    """Every missing cell becomes zero: 0.0, 0, or the text "0". Idempotent."""
+def zero_fill(panel: DataFrame, text: bool = True) -> DataFrame:
+    """Every missing cell becomes zero: 0.0, 0, or the text "0". Idempotent.
+
+    With ``text=False`` text cells are left missing (the publisher writes them
+    as the JSON number 0).
+    """
     cols = []
     for f in panel.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
-            c = F.coalesce(c, F.lit("0"))
+            c = F.coalesce(c, F.lit("0")) if text else c
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).cast(f.dataType)
         elif isinstance(f.dataType, T.NumericType):
@@ -52,10 +57,11 @@ def _content_hash(panel: DataFrame, salt: int) -> Column:
 
 
 def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
-    """Wrap each (zero-filled) panel row in the envelope and encode it as JSON.
+    """Wrap each panel row in the envelope and encode it as JSON.
 
     Returns country, year, event_timestamp, user_id (1000-9999), event_type,
-    related_id (100-999) and ``message``, the JSON text.
+    related_id (100-999) and ``message``, the JSON text. Text cells that are
+    still missing are written as the JSON number 0.
     """
     stamp = clock if clock is not None else F.current_timestamp()
     user_id = (F.lit(1000) + F.pmod(_content_hash(panel, 1), F.lit(9000))).cast("int")
@@ -81,6 +87,10 @@ def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
         ),
         {"ignoreNullFields": "false"},
     )
+    # A missing text cell is written as the number 0, as a zero-filling producer does.
+    for f in panel.schema.fields:
+        if isinstance(f.dataType, T.StringType):
+            message = F.regexp_replace(message, '([{,])"' + f.name + '":null', '$1"' + f.name + '":0')
     return env.select("country", "year", "event_timestamp", "user_id", "event_type", "related_id", message.alias("message"))
 
 

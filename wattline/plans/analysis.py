@@ -109,7 +109,7 @@ def keyed_split_comparison(spark: SparkSession, tables_dir: str, seed: int = mod
 
 
 def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save each compared model under its run, load it back and rescore every gold row.
+    """Save each compared model under its run, load it back in a new session and rescore every gold row.
 
     Both predictions are computed on the same rows in one pass (the original
     model's output is renamed before the reloaded model scores), so the
@@ -117,11 +117,12 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run_dir = workspace.new_run_dir(spark, "models")
     (rows, fitted), frame = _compare(spark, tables_dir)
+    other = spark.newSession()
     out = []
     for i, name in enumerate(models.MODEL_ORDER):
         path = f"{run_dir}/runs/{i:02d}-{name}/model"
         models.save(fitted[name], path)
-        reloaded = models.load(path)
+        reloaded = models.load(path, other)
         first = fitted[name].transform(frame).withColumnRenamed("prediction", "_p1")
         both = reloaded.transform(first)
         diff = both.agg(

@@ -33,10 +33,12 @@ def publish_panel(spark: SparkSession, panel: DataFrame, target: str, fmt: str =
                   options: dict | None = None) -> int:
     """Publish one message per panel row and return how many were written.
 
+    Missing numbers are written as 0 and missing text as the JSON number 0.
+
     The count is an ``Observation`` on the write itself, so the panel is read
     once and the figure is exactly what the write job saw.
     """
-    messages = publish.wrap_envelope(publish.zero_fill(panel))
+    messages = publish.wrap_envelope(publish.zero_fill(panel, text=False))
     seen = Observation("published")
     records = publish.as_topic_records(messages).observe(seen, F.count(F.lit(1)).alias("n"))
     topic.publish(records, target, fmt, options)
