@@ -31,8 +31,12 @@ def test_bronze_keeps_every_record(spark, sf001):
     assert bronze.count() == tables.messages(spark, sf001).count()
 
 
-def test_many_micro_batches_equal_batch(spark, sf0001, scratch):
-    """Records land in publish-time order, one file per drop, one file per micro-batch."""
+@pytest.mark.parametrize("broadcast_keys", [1_000_000, 0])
+def test_many_micro_batches_equal_batch(spark, sf0001, scratch, broadcast_keys):
+    """Records land in publish-time order, one file per drop, one file per micro-batch.
+
+    Both dedup probes are covered: broadcast batch keys, and the shuffled anti-join.
+    """
     records = tables.messages(spark, sf0001)
     landing = os.path.join(scratch, "landing")
     bounds = [dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (1, 3, 5, 7, 9, 11)] + [None]
@@ -46,7 +50,8 @@ def test_many_micro_batches_equal_batch(spark, sf0001, scratch):
         topic.publish(part.coalesce(1), landing)
         lo = hi
     layout = Layout(os.path.join(scratch, "deploy"))
-    medallion.run_medallion(spark, landing, layout, options={"maxFilesPerTrigger": 1}, files_per_batch=1)
+    medallion.run_medallion(spark, landing, layout, options={"maxFilesPerTrigger": 1}, files_per_batch=1,
+                            broadcast_keys=broadcast_keys)
     silver = spark.read.schema(medallion.SILVER_SCHEMA).parquet(layout.silver)
     assert silver.select("micro_batch").distinct().count() > 1
     assert _rows(medallion.read_gold(spark, layout)) == _rows(refine_jobs.gold(spark, sf0001))

@@ -9,10 +9,11 @@ deduplicated once:
   coordinates (partition, offset, publish time) are kept next to the text.
 * silver: a ``foreachBatch`` insert-only merge. Within a micro-batch the
   earliest record of each key wins (a map-side partial ``min``); keys already
-  admitted by an earlier micro-batch are removed with an anti-join; the
-  survivors are written to the partition ``micro_batch=<id>`` with dynamic
-  partition overwrite, so a replayed batch rewrites its own partition and
-  nothing else. The anti-join reads only partitions of earlier batches.
+  admitted by an earlier micro-batch are removed with an anti-join (probing
+  silver's key columns with the batch's broadcast keys when they are few);
+  the survivors are written to the partition ``micro_batch=<id>`` with
+  dynamic partition overwrite, so a replayed batch rewrites its own partition
+  and nothing else. The probe reads only partitions of earlier batches.
 * gold: a stateless projection of the silver stream, file sink.
 * console: prints each gold micro-batch untruncated.
 
@@ -25,6 +26,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,15 +126,22 @@ def start_bronze(spark: SparkSession, source: str, layout: Layout, fmt: str = "p
 
 
 class SilverMerge:
-    """foreachBatch body: insert-only merge of one bronze micro-batch into silver."""
+    """foreachBatch body: insert-only merge of one bronze micro-batch into silver.
 
-    def __init__(self, layout: Layout):
+    Keys already in silver are found without shuffling silver: when the
+    batch holds at most ``broadcast_keys`` distinct keys, those keys are
+    broadcast and silver's key columns are probed with a semi-join (a scan, no
+    exchange). Larger batches fall back to a shuffled anti-join.
+    """
+
+    def __init__(self, layout: Layout, broadcast_keys: int = 1_000_000):
         self.layout = layout
+        self.broadcast_keys = broadcast_keys
 
     def _admitted_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
             silver = spark.read.schema(SILVER_SCHEMA).parquet(self.layout.silver)
-        except Exception:  # no silver table yet: nothing admitted
+        except AnalysisException:  # no silver table yet: nothing admitted
             return None
         return silver.where(F.col("micro_batch") < F.lit(batch_id)).select(*refine.EVENT_KEY)
 
@@ -139,20 +149,28 @@ class SilverMerge:
         spark = batch.sparkSession
         records = topic_tables.spread(batch.select("msg_offset", "msg_partition", "publish_time", "raw_message"))
         admitted = refine.admit(refine.parse_text(records))
-        candidates = refine.earliest_per_key(admitted)
-        seen = self._admitted_keys(spark, batch_id)
-        if seen is not None:
-            cond = [candidates[k].eqNullSafe(seen[k]) for k in refine.EVENT_KEY]
-            candidates = candidates.join(seen, cond, "left_anti")
-        rows = candidates.withColumn("ingestion_time", F.current_timestamp()).select(
-            *refine.SILVER_COLUMNS, F.lit(batch_id).cast("bigint").alias("micro_batch")
-        )
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("micro_batch")
-            .parquet(self.layout.silver)
-        )
+        candidates = refine.earliest_per_key(admitted).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            seen = self._admitted_keys(spark, batch_id)
+            fresh = candidates
+            if seen is not None:
+                keys = candidates.select(*refine.EVENT_KEY)
+                if keys.count() <= self.broadcast_keys:
+                    probe = F.broadcast(keys)
+                    seen = seen.join(probe, [seen[k].eqNullSafe(probe[k]) for k in refine.EVENT_KEY], "left_semi")
+                cond = [candidates[k].eqNullSafe(seen[k]) for k in refine.EVENT_KEY]
+                fresh = candidates.join(seen, cond, "left_anti")
+            rows = fresh.withColumn("ingestion_time", F.current_timestamp()).select(
+                *refine.SILVER_COLUMNS, F.lit(batch_id).cast("bigint").alias("micro_batch")
+            )
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("micro_batch")
+                .parquet(self.layout.silver)
+            )
+        finally:
+            candidates.unpersist()
 
 
 def _layer_reader(spark: SparkSession, files_per_batch: int | None):
@@ -163,10 +181,11 @@ def _layer_reader(spark: SparkSession, files_per_batch: int | None):
 
 
 def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True,
-                 files_per_batch: int | None = None) -> StreamingQuery:
+                 files_per_batch: int | None = None, broadcast_keys: int = 1_000_000) -> StreamingQuery:
     """Parse, validate, fill and deduplicate the bronze stream into silver."""
     stream = _layer_reader(spark, files_per_batch).schema(BRONZE_SCHEMA).parquet(layout.bronze)
-    writer = stream.writeStream.foreachBatch(SilverMerge(layout)).option("checkpointLocation", layout.checkpoint("silver"))
+    merge = SilverMerge(layout, broadcast_keys)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", layout.checkpoint("silver"))
     return _trigger(writer, bounded).start()
 
 
@@ -204,12 +223,13 @@ def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, row
 
 def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet",
                   options: dict | None = None, bounded: bool = True, console: bool = False,
-                  files_per_batch: int | None = None) -> list[StreamingQuery]:
+                  files_per_batch: int | None = None, broadcast_keys: int = 1_000_000) -> list[StreamingQuery]:
     """Keep bronze, silver and gold current from one source.
 
     ``options`` go to the source (for example ``maxFilesPerTrigger`` or
     ``maxOffsetsPerTrigger``); ``files_per_batch`` caps the files each
-    downstream layer takes per micro-batch.
+    downstream layer takes per micro-batch; ``broadcast_keys`` bounds the
+    batch keys silver's dedup probe may broadcast.
 
     Bounded: process everything available now, layer by layer, and return.
     Unbounded: start all layers on the default trigger and block until any
@@ -219,7 +239,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
         done = []
         for start in (
             lambda: start_bronze(spark, source, layout, fmt, options, True),
-            lambda: start_silver(spark, layout, True, files_per_batch),
+            lambda: start_silver(spark, layout, True, files_per_batch, broadcast_keys),
             lambda: start_gold(spark, layout, True, files_per_batch),
         ):
             q = start()
@@ -233,7 +253,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
     _ensure_tables(spark, layout)
     queries = [
         start_bronze(spark, source, layout, fmt, options, False),
-        start_silver(spark, layout, False, files_per_batch),
+        start_silver(spark, layout, False, files_per_batch, broadcast_keys),
         start_gold(spark, layout, False, files_per_batch),
     ]
     if console:
