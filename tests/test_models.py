@@ -162,3 +162,21 @@ def test_dashboard_export_reads_back_gold(spark, sf0001):
     cols = [c for c in gold.columns if c != "ingestion_time"]
     assert sorted(map(tuple, back.select(*cols).collect()), key=repr) == sorted(
         map(tuple, gold.select(*cols).collect()), key=repr)
+
+
+def test_analysis_job_appends_runs(spark, sf0001):
+    from wattline.operators import runs
+    from wattline.sources import tracking
+
+    store = tracking.store_dir(spark)
+    before = 0
+    try:
+        before = spark.read.parquet(f"{store}/tracked_runs").count()
+    except Exception:  # no store yet
+        pass
+    results = {r.Model: r for r in analysis.carbon_model_training(spark, sf0001).collect()}
+    assert list(results) == list(models.MODEL_ORDER)
+    tracked = spark.read.parquet(f"{store}/tracked_runs")
+    assert tracked.count() == before + 5
+    best = runs.best_runs(tracked, spark.read.parquet(f"{store}/run_metrics")).collect()
+    assert len(best) == 1 and best[0].Model in results

@@ -15,7 +15,7 @@ from wattline.operators import models, runs, stats
 from wattline.operators.refine import EVENT_KEY
 from wattline.plans.dashboard_jobs import PROFILE_COLUMNS
 from wattline.plans.refine_jobs import GOLD_LOGIC, gold
-from wattline.sources import csv_files, workspace
+from wattline.sources import csv_files, tracking, workspace
 from wattline.sources.materialize import materialized
 
 
@@ -147,10 +147,10 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def carbon_model_training(spark: SparkSession, tables_dir: str, experiment: str = runs.MAIN_EXPERIMENT) -> DataFrame:
     """The analysis job: profile, train and compare, log runs, pick the best, write diagnostics.
 
-    Everything is written under one run folder: layer counts, profile tables,
-    the run and metric store, saved models, the best model's test predictions
-    and residuals, and the random forest's feature importances. Returns the
-    model results.
+    The profile tables, saved models, the best model's test predictions and
+    residuals and the random forest's feature importances go to one run
+    folder; each model's run and its RMSE, MAE and R2 are appended to the
+    shared run store under ``experiment``. Returns the model results.
     """
     from wattline.plans.refine_jobs import layer_counts
 
@@ -167,21 +167,24 @@ def carbon_model_training(spark: SparkSession, tables_dir: str, experiment: str
     frame.write.parquet(f"{run_dir}/training_frame")
     train, test = models.random_split(frame)
     test = test.persist()
+    started = tracking.now()
     rows, fitted = models.compare(train, test)
+    execution = tracking.new_run_id()
+    store = tracking.store_dir(spark)
     run_rows, metric_rows = [], []
     best_name, best_r2 = None, None
-    for i, (name, rmse, mae, r2) in enumerate(rows):
-        run_id = f"{i:02d}-{name}"
-        models.save(fitted[name], f"{run_dir}/runs/{run_id}/model")
-        run_rows.append((run_id, experiment, name, "FINISHED"))
+    for name, rmse, mae, r2 in rows:
+        run_id = tracking.new_run_id()
+        artifact = f"{run_dir}/runs/{run_id}/model"
+        models.save(fitted[name], artifact)
+        run_rows.append((run_id, experiment, name, "FINISHED", started, tracking.now(), artifact))
         metric_rows += [(run_id, "RMSE", rmse), (run_id, "MAE", mae), (run_id, "R2", r2)]
         # Strictly greater: the earliest model wins a tie and NaN never wins.
         if r2 is not None and r2 == r2 and (best_r2 is None or r2 > best_r2):
             best_name, best_r2 = name, r2
-    spark.createDataFrame(run_rows, "run_id string, experiment_name string, run_name string, status string").write.parquet(
-        f"{run_dir}/tracked_runs")
-    spark.createDataFrame(metric_rows, "run_id string, metric_key string, value double").write.parquet(
-        f"{run_dir}/run_metrics")
+    tracking.log_runs(spark, run_rows, execution, store)
+    tracking.log_metrics(spark.createDataFrame(metric_rows, "run_id string, metric_key string, value double"),
+                         execution, store)
     if best_name is not None:
         preds = models.score(fitted[best_name], test).select(*EVENT_KEY, "label", "prediction")
         runs.with_residual(preds).write.parquet(f"{run_dir}/best_predictions")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.operators import runs
-from wattline.sources import tables, workspace
+from wattline.sources import tables, tracking
 
 
 def _results(spark: SparkSession, tables_dir: str, experiment: str) -> DataFrame:
@@ -51,17 +51,11 @@ def log_run_metrics(spark: SparkSession, tables_dir: str, store: str | None = No
     The store is append-only: every execution adds its rows, tagged with its
     own execution id, and the rows of this execution are returned.
     """
-    store = store or workspace.stable_dir(spark, "run_store", "run_metrics")
+    store = store or tracking.store_dir(spark)
     execution = uuid.uuid4().hex
     rows = runs.metric_rows(runs.regression_metrics(tables.prediction_log(spark, tables_dir)))
-    stamped = rows.select(
-        "run_id", "metric_key", "value",
-        F.lit(0).cast("bigint").alias("step"),
-        F.current_timestamp().alias("logged_at"),
-        F.lit(execution).alias("execution_id"),
-    )
-    stamped.write.mode("append").parquet(store)
-    return spark.read.parquet(store).where(F.col("execution_id") == execution).select("run_id", "metric_key", "value")
+    tracking.log_metrics(rows, execution, store)
+    return tracking.read_metrics(spark, store, execution).select("run_id", "metric_key", "value")
 
 
 def actual_vs_predicted(spark: SparkSession, tables_dir: str, experiment: str = runs.MAIN_EXPERIMENT) -> DataFrame:

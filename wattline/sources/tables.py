@@ -34,10 +34,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     more partitions than cores, and is returned unchanged (no shuffle); a small
     file stored as a single row group would otherwise be parsed by one task.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # a remote (Connect) session has no RDD view; leave the plan as is
+        return df
+    return df.repartition(want) if have < want else df
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
