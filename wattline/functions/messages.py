@@ -66,6 +66,21 @@ _QUOTED_NAN = '"NaN"'
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": CORRUPT}
 
 
+# Clock text of the envelope's timestamp, as the producer writes it.
+CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def clock_text(clock: Column | None = None) -> Column:
+    """Wall-clock text of the envelope: 'YYYY-MM-DD HH:MM:SS.ffffff' (now, unless given)."""
+    stamp = clock if clock is not None else F.current_timestamp()
+    return F.date_format(stamp, CLOCK_FORMAT)
+
+
+def json_encode(record: Column) -> Column:
+    """A struct as JSON text, NULL fields written out as null."""
+    return F.to_json(record, {"ignoreNullFields": "false"})
+
+
 def decode_utf8(value: Column | str) -> Column:
     """Message bytes as text; invalid UTF-8 sequences become U+FFFD."""
     value = F.col(value) if isinstance(value, str) else value

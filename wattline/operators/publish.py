@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.functions.messages import MEASURES
+from wattline.functions.messages import MEASURES, clock_text, json_encode
 
 # The three event types of the envelope.
 EVENT_TYPES = ("consumption_update", "production_report", "emissions_log")
@@ -22,10 +22,6 @@ EVENT_TYPES = ("consumption_update", "production_report", "emissions_log")
 # Ten panel fields the refine job reads, as the panel scan returns them.
 PANEL_FIELDS = ("country", "year", *MEASURES)
 
-# Clock text of the envelope's timestamp.
-CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-
 def panel_fields(panel: DataFrame) -> DataFrame:
     """The ten fields the refine job uses, typed; nothing filled or dropped."""
     cols = [F.col("country").cast("string").alias("country"), F.col("year").cast("int").alias("year")]
@@ -63,7 +59,6 @@ def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
     related_id (100-999) and ``message``, the JSON text. Text cells that are
     still missing are written as the JSON number 0.
     """
-    stamp = clock if clock is not None else F.current_timestamp()
     user_id = (F.lit(1000) + F.pmod(_content_hash(panel, 1), F.lit(9000))).cast("int")
     kind = F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), (F.pmod(_content_hash(panel, 2), F.lit(3)) + 1).cast("int"))
     related = (F.lit(100) + F.pmod(_content_hash(panel, 3), F.lit(900))).cast("int")
@@ -71,21 +66,20 @@ def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
     env = panel.select(
         "country",
         "year",
-        F.date_format(stamp, CLOCK_FORMAT).alias("event_timestamp"),
+        clock_text(clock).alias("event_timestamp"),
         user_id.alias("user_id"),
         kind.alias("event_type"),
         related.alias("related_id"),
         data.alias("data"),
     )
-    message = F.to_json(
+    message = json_encode(
         F.struct(
             F.col("event_timestamp").alias("timestamp"),
             "user_id",
             "event_type",
             "related_id",
             "data",
-        ),
-        {"ignoreNullFields": "false"},
+        )
     )
     # A missing text cell is written as the number 0, as a zero-filling producer does.
     for f in panel.schema.fields:
