@@ -9,6 +9,7 @@ the scored test rows, which never leave the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -140,25 +141,34 @@ def test_metrics(preds: DataFrame) -> DataFrame:
     )
 
 
-def compare(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED, names: Sequence[str] = MODEL_ORDER):
+def compare(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED, names: Sequence[str] = MODEL_ORDER,
+            parallel: bool = True):
     """Fit each model on ``train`` and score it on ``test``.
 
-    Returns (results rows, fitted models by name). The training frame is
-    persisted once for all fits, then released.
+    Returns (results rows in ``names`` order, fitted models by name). The
+    train and test frames are persisted once for all fits, then released.
+    The fits are independent distributed jobs; with ``parallel`` they are
+    submitted from concurrent threads so that their stages share the cluster
+    instead of queueing one model behind another.
     """
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    rows, fitted = [], {}
+
+    def one(name: str):
+        model = fit(name, train, seed)
+        m = test_metrics(score(model, test)).first()
+        return (name, m["RMSE"], m["MAE"], m["R2"]), model
+
     try:
-        for name in names:
-            model = fit(name, train, seed)
-            fitted[name] = model
-            m = test_metrics(score(model, test)).first()
-            rows.append((name, m["RMSE"], m["MAE"], m["R2"]))
+        if parallel and len(names) > 1:
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                done = list(pool.map(one, names))
+        else:
+            done = [one(n) for n in names]
     finally:
         train.unpersist()
         test.unpersist()
-    return rows, fitted
+    return [row for row, _ in done], {row[0]: model for row, model in done}
 
 
 def results_frame(spark, rows) -> DataFrame:
