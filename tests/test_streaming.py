@@ -93,3 +93,33 @@ def test_ansi_off_same_result(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", old)
     assert off == _rows(refine_jobs.gold(spark, sf0001))
+
+
+def test_replayed_batch_rewrites_the_same_rows(spark, sf0001, scratch):
+    """A micro-batch replayed after a failure (same id, same input) leaves silver and gold unchanged."""
+    layout = Layout(scratch)
+    source, options = jobs._source(sf0001)
+    medallion.run_medallion(spark, source, layout, options=options)
+    silver_before = _rows(medallion.read_silver(spark, layout), [c for c in refine.SILVER_COLUMNS if c != "ingestion_time"])
+    gold_before = _rows(medallion.read_gold(spark, layout))
+    bronze = spark.read.schema(medallion.BRONZE_SCHEMA).parquet(layout.bronze)
+    medallion.SilverMerge(layout)(bronze, 0)
+    silver = spark.read.schema(medallion.SILVER_SCHEMA).parquet(layout.silver)
+    medallion.GoldMerge(layout)(silver.select("micro_batch"), 0)
+    medallion.GoldMerge(layout)(silver.select("micro_batch"), 1)
+    assert _rows(medallion.read_silver(spark, layout), [c for c in refine.SILVER_COLUMNS if c != "ingestion_time"]) == silver_before
+    assert _rows(medallion.read_gold(spark, layout)) == gold_before
+
+
+def test_monitors_do_not_count_rewritten_partitions_twice(spark, sf0001, scratch):
+    layout = Layout(scratch)
+    source, options = jobs._source(sf0001)
+    medallion.run_medallion(spark, source, layout, options=options)
+    first = {r.layer: r.n_rows for r in monitors.run_layer_counts(spark, layout).collect()}
+    means = {r.year: r.mean_carbon_intensity for r in monitors.run_yearly_mean(spark, layout).collect()}
+    silver = spark.read.schema(medallion.SILVER_SCHEMA).parquet(layout.silver)
+    medallion.GoldMerge(layout)(silver.select("micro_batch"), 7)
+    again = {r.layer: r.n_rows for r in monitors.run_layer_counts(spark, layout).collect()}
+    means_again = {r.year: r.mean_carbon_intensity for r in monitors.run_yearly_mean(spark, layout).collect()}
+    assert again == first == monitors.table_counts(spark, layout)
+    assert means_again == means

@@ -155,12 +155,15 @@ def raw_indicators(silver: DataFrame) -> DataFrame:
     return silver.withColumns(indicator_columns())
 
 
-def enrich_gold(silver: DataFrame) -> DataFrame:
-    """Gold: silver plus indicators, then every missing or NaN number set to 0."""
+def enrich_gold(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Gold: silver plus indicators, then every missing or NaN number set to 0.
+
+    ``keep`` names extra columns of ``silver`` to carry through unchanged.
+    """
     enriched = raw_indicators(silver)
     fills = {c: F.coalesce(F.col(c), F.lit(0)) for c in _INT_COLUMNS}
     fills.update({c: zero_if_missing(F.col(c)) for c in (*MEASURES, *INDICATORS)})
-    return enriched.withColumns(fills).select(*GOLD_COLUMNS)
+    return enriched.withColumns(fills).select(*GOLD_COLUMNS, *keep)
 
 
 def gold_from_messages(messages: DataFrame) -> DataFrame:

@@ -14,11 +14,17 @@ deduplicated once:
   the survivors are written to the partition ``micro_batch=<id>`` with
   dynamic partition overwrite, so a replayed batch rewrites its own partition
   and nothing else. The probe reads only partitions of earlier batches.
-* gold: a stateless projection of the silver stream, file sink.
+* gold: a ``foreachBatch`` that rebuilds, from the silver table, the gold
+  partition of every silver micro-batch that has new files, with dynamic
+  partition overwrite; replays and repeated reads of a silver batch yield
+  its gold rows once.
 * console: prints each gold micro-batch untruncated.
 
 State lives in the tables and checkpoints, so a restarted job resumes where
 it stopped: read positions come from each checkpoint, dedup state from silver.
+Bronze is exactly-once through the file sink's log; silver and gold are
+idempotent per silver micro-batch, so replays after a failure rewrite the
+same rows instead of adding them.
 """
 
 from __future__ import annotations
@@ -67,6 +73,7 @@ SILVER_SCHEMA = T.StructType(
 GOLD_SCHEMA = T.StructType(
     [f for f in SILVER_SCHEMA.fields if f.name != "micro_batch"]
     + [T.StructField(c, T.DoubleType()) for c in refine.INDICATORS]
+    + [T.StructField("micro_batch", T.LongType())]
 )
 
 
@@ -189,28 +196,48 @@ def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True,
     return _trigger(writer, bounded).start()
 
 
-def gold_stream(spark: SparkSession, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
-    """The silver stream enriched to gold."""
-    silver = _layer_reader(spark, files_per_batch).schema(SILVER_SCHEMA).parquet(layout.silver)
-    return refine.enrich_gold(silver.select(*refine.SILVER_COLUMNS))
+class GoldMerge:
+    """foreachBatch body: rebuild the gold partitions of the silver batches that arrived.
+
+    The incoming files only say which silver micro-batches have new rows;
+    each of those partitions is re-read from the silver table (partition
+    pruning), enriched, and written over the matching gold partition. A silver
+    batch that was replayed, or seen twice, therefore yields the same gold
+    rows once.
+    """
+
+    def __init__(self, layout: Layout):
+        self.layout = layout
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One id per silver micro-batch in this trigger: a handful of values.
+        ids = [r[0] for r in batch.select("micro_batch").distinct().collect()]
+        if not ids:
+            return
+        silver = spark.read.schema(SILVER_SCHEMA).parquet(self.layout.silver).where(F.col("micro_batch").isin(ids))
+        gold = refine.enrich_gold(silver, keep=("micro_batch",))
+        (
+            gold.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("micro_batch")
+            .parquet(self.layout.gold)
+        )
 
 
 def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
                files_per_batch: int | None = None) -> StreamingQuery:
-    """Append the enriched silver stream to the gold table."""
-    writer = (
-        gold_stream(spark, layout, files_per_batch)
-        .writeStream.format("parquet")
-        .option("path", layout.gold)
-        .option("checkpointLocation", layout.checkpoint("gold"))
-        .outputMode("append")
+    """Keep the gold table in step with silver, one silver micro-batch partition at a time."""
+    silver = _layer_reader(spark, files_per_batch).schema(SILVER_SCHEMA).parquet(layout.silver)
+    writer = silver.select("micro_batch").writeStream.foreachBatch(GoldMerge(layout)).option(
+        "checkpointLocation", layout.checkpoint("gold")
     )
     return _trigger(writer, bounded).start()
 
 
 def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, rows: int = 20) -> StreamingQuery:
     """Print each gold micro-batch to the driver console, untruncated."""
-    gold = spark.readStream.schema(GOLD_SCHEMA).parquet(layout.gold)
+    gold = spark.readStream.schema(GOLD_SCHEMA).parquet(layout.gold).select(*refine.GOLD_COLUMNS)
     writer = (
         gold.writeStream.format("console")
         .option("truncate", "false")
@@ -267,7 +294,7 @@ def _ensure_tables(spark: SparkSession, layout: Layout) -> None:
     for path, schema, parts in (
         (layout.bronze, BRONZE_SCHEMA, ()),
         (layout.silver, SILVER_SCHEMA, ("micro_batch",)),
-        (layout.gold, GOLD_SCHEMA, ()),
+        (layout.gold, GOLD_SCHEMA, ("micro_batch",)),
     ):
         try:
             spark.read.schema(schema).parquet(path).limit(0).collect()
@@ -287,7 +314,7 @@ def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
     """Gold as committed, in its 20 columns."""
-    return spark.read.parquet(layout.gold).select(*refine.GOLD_COLUMNS)
+    return spark.read.schema(GOLD_SCHEMA).parquet(layout.gold).select(*refine.GOLD_COLUMNS)
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str = "gold") -> DataFrame:

@@ -1,13 +1,19 @@
 """Live monitors over the layer tables: running row counts and the yearly mean.
 
-Each monitor is a streaming aggregation over a layer's file stream in
-complete mode. Its state is one row per group (three layers, or one row per
-year), and every micro-batch overwrites a small result table, so readers
-always see the latest totals.
+Each monitor is a stream over a layer's files that fires as the layer
+grows. Bronze is written once per file by the file sink, so its count is a
+plain streaming count. Silver and gold rewrite a micro-batch partition when a
+batch is replayed, so their monitors keep partial aggregates per
+``micro_batch`` partition, recomputed from the committed table with
+partition pruning and written with dynamic partition overwrite, and derive
+the totals from those partials. A rewritten partition replaces its partial
+instead of adding to it, so totals never count a row twice and never
+decrease.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +23,16 @@ from wattline.streaming.medallion import Layout
 _LAYERS = ("bronze", "silver", "gold")
 
 
+def _schema(layer: str):
+    return {"bronze": medallion.BRONZE_SCHEMA, "silver": medallion.SILVER_SCHEMA, "gold": medallion.GOLD_SCHEMA}[layer]
+
+
 def _layer_stream(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
-    schema = {"bronze": medallion.BRONZE_SCHEMA, "silver": medallion.SILVER_SCHEMA, "gold": medallion.GOLD_SCHEMA}[layer]
-    return spark.readStream.schema(schema).parquet(getattr(layout, layer))
+    return spark.readStream.schema(_schema(layer)).parquet(getattr(layout, layer))
+
+
+def _trigger(writer, bounded: bool):
+    return writer.trigger(availableNow=True) if bounded else writer
 
 
 class _Overwrite:
@@ -32,16 +45,68 @@ class _Overwrite:
         batch.write.mode("overwrite").parquet(self.path)
 
 
+class _PartitionPartials:
+    """foreachBatch body: refresh per-partition partial aggregates, then the totals.
+
+    ``partial`` maps the committed rows of some micro-batch partitions to
+    partial aggregates keyed by ``micro_batch``; ``total`` folds all partials
+    into the monitor's result.
+    """
+
+    def __init__(self, layout: Layout, layer: str, name: str, partial, total):
+        self.layout, self.layer, self.name = layout, layer, name
+        self.partial, self.total = partial, total
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One id per layer micro-batch that gained files: a handful of values.
+        ids = [r[0] for r in batch.select("micro_batch").distinct().collect()]
+        parts = self.layout.path("monitors", self.name, "partials")
+        if ids:
+            table = spark.read.schema(_schema(self.layer)).parquet(getattr(self.layout, self.layer))
+            rows = self.partial(table.where(F.col("micro_batch").isin(ids)))
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("micro_batch")
+                .parquet(parts)
+            )
+        try:
+            partials = spark.read.parquet(parts)
+        except AnalysisException:  # no partition has rows yet
+            return
+        self.total(partials).write.mode("overwrite").parquet(self.layout.path("monitors", self.name, "result"))
+
+
+def _count_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("micro_batch").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _count_total(layer: str):
+    def total(partials: DataFrame) -> DataFrame:
+        return partials.agg(F.sum("n").cast("bigint").alias("n_rows")).select(F.lit(layer).alias("layer"), "n_rows")
+
+    return total
+
+
 def start_layer_count(spark: SparkSession, layout: Layout, layer: str, bounded: bool = True):
     """Running count of one layer's rows."""
-    counts = _layer_stream(spark, layout, layer).groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
-    out = counts.select(F.lit(layer).alias("layer"), F.col("n_rows").cast("bigint").alias("n_rows"))
-    writer = (
-        out.writeStream.outputMode("complete")
-        .foreachBatch(_Overwrite(layout.path("monitors", "counts", layer)))
-        .option("checkpointLocation", layout.checkpoint(f"count_{layer}"))
-    )
-    return (writer.trigger(availableNow=True) if bounded else writer).start()
+    ckpt = layout.checkpoint(f"count_{layer}")
+    if layer == "bronze":
+        counts = _layer_stream(spark, layout, layer).groupBy().agg(F.count(F.lit(1)).alias("n_rows"))
+        out = counts.select(F.lit(layer).alias("layer"), F.col("n_rows").cast("bigint").alias("n_rows"))
+        writer = (
+            out.writeStream.outputMode("complete")
+            .foreachBatch(_Overwrite(layout.path("monitors", f"count_{layer}", "result")))
+            .option("checkpointLocation", ckpt)
+        )
+    else:
+        body = _PartitionPartials(layout, layer, f"count_{layer}", _count_partials, _count_total(layer))
+        writer = (
+            _layer_stream(spark, layout, layer).select("micro_batch").writeStream.foreachBatch(body)
+            .option("checkpointLocation", ckpt)
+        )
+    return _trigger(writer, bounded).start()
 
 
 def run_layer_counts(spark: SparkSession, layout: Layout, bounded: bool = True) -> DataFrame:
@@ -55,24 +120,31 @@ def run_layer_counts(spark: SparkSession, layout: Layout, bounded: bool = True)
 
 def read_layer_counts(spark: SparkSession, layout: Layout) -> DataFrame:
     """The monitors' latest counts, one row per layer."""
-    parts = [spark.read.parquet(layout.path("monitors", "counts", layer)) for layer in _LAYERS]
+    parts = [spark.read.parquet(layout.path("monitors", f"count_{layer}", "result")) for layer in _LAYERS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _mean_partials(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("micro_batch", "year").agg(
+        F.sum("carbon_intensity_elec").alias("s"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def _mean_total(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("year").agg((F.sum("s") / F.sum("n")).alias("mean_carbon_intensity"))
+
+
 def start_yearly_mean(spark: SparkSession, layout: Layout, bounded: bool = True):
     """Mean carbon intensity per year over the gold rows admitted so far."""
-    gold = _layer_stream(spark, layout, "gold")
-    agg = gold.groupBy("year").agg(F.sum("carbon_intensity_elec").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    out = agg.select("year", (F.col("_s") / F.col("_n")).alias("mean_carbon_intensity"))
+    body = _PartitionPartials(layout, "gold", "yearly_mean", _mean_partials, _mean_total)
     writer = (
-        out.writeStream.outputMode("complete")
-        .foreachBatch(_Overwrite(layout.path("monitors", "yearly_mean")))
+        _layer_stream(spark, layout, "gold").select("micro_batch").writeStream.foreachBatch(body)
         .option("checkpointLocation", layout.checkpoint("yearly_mean"))
     )
-    return (writer.trigger(availableNow=True) if bounded else writer).start()
+    return _trigger(writer, bounded).start()
 
 
 def run_yearly_mean(spark: SparkSession, layout: Layout, bounded: bool = True) -> DataFrame:
@@ -80,7 +152,7 @@ def run_yearly_mean(spark: SparkSession, layout: Layout, bounded: bool = True) -
     q = start_yearly_mean(spark, layout, bounded)
     if bounded:
         q.awaitTermination()
-    return spark.read.parquet(layout.path("monitors", "yearly_mean"))
+    return spark.read.parquet(layout.path("monitors", "yearly_mean", "result"))
 
 
 def table_counts(spark: SparkSession, layout: Layout) -> dict[str, int]:
