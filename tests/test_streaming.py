@@ -123,3 +123,25 @@ def test_monitors_do_not_count_rewritten_partitions_twice(spark, sf0001, scratch
     means_again = {r.year: r.mean_carbon_intensity for r in monitors.run_yearly_mean(spark, layout).collect()}
     assert again == first == monitors.table_counts(spark, layout)
     assert means_again == means
+
+
+def test_continuous_mode_keeps_layers_current(spark, sf0001, scratch):
+    """All layers run at once on the default trigger while records keep landing."""
+    records = tables.messages(spark, sf0001)
+    landing = os.path.join(scratch, "landing")
+    cutoff = F.lit(dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
+    topic.publish(records.where(F.col("publish_time") < cutoff), landing)
+    layout = Layout(os.path.join(scratch, "deploy"))
+    queries = medallion.start_medallion(spark, landing, layout)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        topic.publish(records.where(F.col("publish_time") >= cutoff), landing)
+        for _ in range(2):
+            for q in queries:
+                q.processAllAvailable()
+        assert all(q.isActive for q in queries)
+        assert _rows(medallion.read_gold(spark, layout)) == _rows(refine_jobs.gold(spark, sf0001))
+    finally:
+        for q in queries:
+            q.stop()

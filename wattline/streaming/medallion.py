@@ -260,7 +260,8 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
 
     Bounded: process everything available now, layer by layer, and return.
     Unbounded: start all layers on the default trigger and block until any
-    query stops (its exception, if any, is raised).
+    query stops; the others are then stopped too, and the failure, if any,
+    is raised.
     """
     if bounded:
         done = []
@@ -277,6 +278,20 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
             q.awaitTermination()
             done.append(q)
         return done
+    queries = start_medallion(spark, source, layout, fmt, options, console, files_per_batch, broadcast_keys)
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    return queries
+
+
+def start_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet",
+                    options: dict | None = None, console: bool = False, files_per_batch: int | None = None,
+                    broadcast_keys: int = 1_000_000) -> list[StreamingQuery]:
+    """Start every layer on the default trigger and return the running queries (no wait)."""
     _ensure_tables(spark, layout)
     queries = [
         start_bronze(spark, source, layout, fmt, options, False),
@@ -285,7 +300,6 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
     ]
     if console:
         queries.append(start_console(spark, layout, False))
-    spark.streams.awaitAnyTermination()
     return queries
 
 
