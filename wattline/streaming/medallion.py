@@ -79,9 +79,14 @@ GOLD_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class Layout:
-    """Table and checkpoint folders of one deployment of the job."""
+    """Table and checkpoint folders of one deployment of the job.
+
+    ``table_format`` is ``parquet`` (the default) or ``delta``; Delta needs
+    its connector on the classpath.
+    """
 
     root: str
+    table_format: str = "parquet"
 
     def path(self, *parts: str) -> str:
         if "://" in self.root:
@@ -104,6 +109,34 @@ class Layout:
         return self.path("checkpoints", name)
 
 
+def read_table(spark: SparkSession, layout: Layout, path: str, schema: T.StructType) -> DataFrame:
+    """Batch-read one layer table in the layout's format."""
+    if layout.table_format == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    return spark.read.format(layout.table_format).load(path)
+
+
+def read_table_stream(reader, layout: Layout, path: str, schema: T.StructType) -> DataFrame:
+    """Stream one layer table's new rows in the layout's format.
+
+    A Delta stream skips commits that rewrite a micro-batch partition: the
+    rewrite replays rows that were already streamed.
+    """
+    if layout.table_format == "parquet":
+        return reader.schema(schema).parquet(path)
+    return reader.format(layout.table_format).option("skipChangeCommits", "true").load(path)
+
+
+def overwrite_batches(rows: DataFrame, layout: Layout, path: str, batch_ids: list[int]) -> None:
+    """Replace the ``micro_batch`` partitions ``batch_ids`` of a layer table with ``rows``."""
+    writer = rows.write.mode("overwrite").partitionBy("micro_batch")
+    if layout.table_format == "parquet":
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        return
+    where = "micro_batch IN (" + ", ".join(str(int(i)) for i in batch_ids) + ")"
+    writer.format(layout.table_format).option("replaceWhere", where).save(path)
+
+
 def to_bronze(records: DataFrame) -> DataFrame:
     """Every record kept: its text (bad UTF-8 replaced) and the ingestion time."""
     return records.select(
@@ -124,7 +157,7 @@ def start_bronze(spark: SparkSession, source: str, layout: Layout, fmt: str = "p
     """Append the topic, from its earliest record, to the bronze table."""
     stream = to_bronze(topic.read_stream(spark, source, fmt, options))
     writer = (
-        stream.writeStream.format("parquet")
+        stream.writeStream.format(layout.table_format)
         .option("path", layout.bronze)
         .option("checkpointLocation", layout.checkpoint("bronze"))
         .outputMode("append")
@@ -147,7 +180,7 @@ class SilverMerge:
 
     def _admitted_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         try:
-            silver = spark.read.schema(SILVER_SCHEMA).parquet(self.layout.silver)
+            silver = read_table(spark, self.layout, self.layout.silver, SILVER_SCHEMA)
         except AnalysisException:  # no silver table yet: nothing admitted
             return None
         return silver.where(F.col("micro_batch") < F.lit(batch_id)).select(*refine.EVENT_KEY)
@@ -170,12 +203,7 @@ class SilverMerge:
             rows = fresh.withColumn("ingestion_time", F.current_timestamp()).select(
                 *refine.SILVER_COLUMNS, F.lit(batch_id).cast("bigint").alias("micro_batch")
             )
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("micro_batch")
-                .parquet(self.layout.silver)
-            )
+            overwrite_batches(rows, self.layout, self.layout.silver, [batch_id])
         finally:
             candidates.unpersist()
 
@@ -190,7 +218,7 @@ def _layer_reader(spark: SparkSession, files_per_batch: int | None):
 def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True,
                  files_per_batch: int | None = None, broadcast_keys: int = 1_000_000) -> StreamingQuery:
     """Parse, validate, fill and deduplicate the bronze stream into silver."""
-    stream = _layer_reader(spark, files_per_batch).schema(BRONZE_SCHEMA).parquet(layout.bronze)
+    stream = read_table_stream(_layer_reader(spark, files_per_batch), layout, layout.bronze, BRONZE_SCHEMA)
     merge = SilverMerge(layout, broadcast_keys)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", layout.checkpoint("silver"))
     return _trigger(writer, bounded).start()
@@ -215,20 +243,15 @@ class GoldMerge:
         ids = [r[0] for r in batch.select("micro_batch").distinct().collect()]
         if not ids:
             return
-        silver = spark.read.schema(SILVER_SCHEMA).parquet(self.layout.silver).where(F.col("micro_batch").isin(ids))
-        gold = refine.enrich_gold(silver, keep=("micro_batch",))
-        (
-            gold.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("micro_batch")
-            .parquet(self.layout.gold)
-        )
+        silver = read_table(spark, self.layout, self.layout.silver, SILVER_SCHEMA)
+        gold = refine.enrich_gold(silver.where(F.col("micro_batch").isin(ids)), keep=("micro_batch",))
+        overwrite_batches(gold, self.layout, self.layout.gold, ids)
 
 
 def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
                files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the gold table in step with silver, one silver micro-batch partition at a time."""
-    silver = _layer_reader(spark, files_per_batch).schema(SILVER_SCHEMA).parquet(layout.silver)
+    silver = read_table_stream(_layer_reader(spark, files_per_batch), layout, layout.silver, SILVER_SCHEMA)
     writer = silver.select("micro_batch").writeStream.foreachBatch(GoldMerge(layout)).option(
         "checkpointLocation", layout.checkpoint("gold")
     )
@@ -237,7 +260,7 @@ def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
 
 def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, rows: int = 20) -> StreamingQuery:
     """Print each gold micro-batch to the driver console, untruncated."""
-    gold = spark.readStream.schema(GOLD_SCHEMA).parquet(layout.gold).select(*refine.GOLD_COLUMNS)
+    gold = read_table_stream(spark.readStream, layout, layout.gold, GOLD_SCHEMA).select(*refine.GOLD_COLUMNS)
     writer = (
         gold.writeStream.format("console")
         .option("truncate", "false")
@@ -311,24 +334,25 @@ def _ensure_tables(spark: SparkSession, layout: Layout) -> None:
         (layout.gold, GOLD_SCHEMA, ("micro_batch",)),
     ):
         try:
-            spark.read.schema(schema).parquet(path).limit(0).collect()
-        except Exception:  # the folder does not exist yet
-            spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts).parquet(path)
+            read_table(spark, layout, path, schema).limit(0).collect()
+        except AnalysisException:  # the table does not exist yet
+            empty = spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts)
+            empty.format(layout.table_format).save(path)
 
 
 def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
     """Bronze as committed: raw_message and ingestion_time."""
-    return spark.read.parquet(layout.bronze).select(*BRONZE_COLUMNS)
+    return read_table(spark, layout, layout.bronze, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
 def read_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     """Silver as committed, in its 15 columns."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(layout.silver).select(*refine.SILVER_COLUMNS)
+    return read_table(spark, layout, layout.silver, SILVER_SCHEMA).select(*refine.SILVER_COLUMNS)
 
 
 def read_gold(spark: SparkSession, layout: Layout) -> DataFrame:
     """Gold as committed, in its 20 columns."""
-    return spark.read.schema(GOLD_SCHEMA).parquet(layout.gold).select(*refine.GOLD_COLUMNS)
+    return read_table(spark, layout, layout.gold, GOLD_SCHEMA).select(*refine.GOLD_COLUMNS)
 
 
 def read_layer(spark: SparkSession, layout: Layout, layer: str = "gold") -> DataFrame:

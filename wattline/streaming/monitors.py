@@ -28,7 +28,7 @@ def _schema(layer: str):
 
 
 def _layer_stream(spark: SparkSession, layout: Layout, layer: str) -> DataFrame:
-    return spark.readStream.schema(_schema(layer)).parquet(getattr(layout, layer))
+    return medallion.read_table_stream(spark.readStream, layout, getattr(layout, layer), _schema(layer))
 
 
 def _trigger(writer, bounded: bool):
@@ -63,7 +63,7 @@ class _PartitionPartials:
         ids = [r[0] for r in batch.select("micro_batch").distinct().collect()]
         parts = self.layout.path("monitors", self.name, "partials")
         if ids:
-            table = spark.read.schema(_schema(self.layer)).parquet(getattr(self.layout, self.layer))
+            table = medallion.read_table(spark, self.layout, getattr(self.layout, self.layer), _schema(self.layer))
             rows = self.partial(table.where(F.col("micro_batch").isin(ids)))
             (
                 rows.write.mode("overwrite")
