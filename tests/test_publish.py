@@ -78,3 +78,16 @@ def test_missing_text_published_as_number(spark, scratch):
     (text,) = [r.v for r in topic.read_batch(spark, scratch).select(F.col("value").cast("string").alias("v")).collect()]
     data = json.loads(text)["data"]
     assert data == {"country": 0, "year": 2000, "iso_code": 0, "gdp": 0.0}
+
+
+def test_panel_csv_round_trip_with_inferred_types(spark, sf0001, scratch):
+    from wattline.sources import csv_files
+
+    panel = publishing.panel_scan(spark, sf0001)
+    path = f"{scratch}/panel_csv"
+    csv_files.write_csv(panel, path)
+    back = csv_files.read_csv(spark, path)
+    assert back.columns == panel.columns
+    assert dict(back.dtypes)["population"] == "double"
+    assert sorted(map(tuple, back.select(*panel.columns).collect()), key=repr) == sorted(
+        map(tuple, panel.collect()), key=repr)

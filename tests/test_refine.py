@@ -121,3 +121,25 @@ def test_layer_counts(spark, sf001):
     raw = tables.messages(spark, sf001).count()
     silver = len(bf.silver_rows(os.path.join(sf001, "energy_messages.parquet")))
     assert got == {"bronze": raw, "silver": silver, "gold": silver}
+
+
+def test_rejected_raw_text_replaces_bad_bytes(spark, sf001):
+    import pyarrow.parquet as pq
+
+    raw = {(r["msg_partition"], r["msg_offset"]): r["value"]
+           for r in pq.read_table(os.path.join(sf001, "energy_messages.parquet")).to_pylist()}
+    rows = refine_jobs.rejected_messages(spark, sf001).collect()
+    assert any("�" in (r.raw_message or "") for r in rows)
+    for r in rows:
+        assert r.raw_message == bf.decode(raw[(r.msg_partition, r.msg_offset)])
+
+
+def test_bronze_text_matches_python_decoding(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    from wattline.streaming import jobs
+
+    want = sorted((bf.decode(r["value"]) or "") for r in pq.read_table(
+        os.path.join(sf0001, "energy_messages.parquet")).to_pylist())
+    got = sorted((r.raw_message or "") for r in jobs.bronze_ingest(spark, sf0001).collect())
+    assert got == want
