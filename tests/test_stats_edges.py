@@ -124,3 +124,17 @@ def test_regression_metrics_edges(spark):
     assert got["c"].r2 == pytest.approx(1 - 2 / 2)
     rows = runs.metric_rows(runs.regression_metrics(df)).where("run_id = 'b'").collect()
     assert all(math.isnan(r.value) for r in rows) and len(rows) == 3
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_grouped_profiles_same_with_and_without_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(stats, "BROADCAST_GROUPS", limit)
+    df = spark.createDataFrame([("a", float(i % 7)) for i in range(50)] + [("b", 1.0), ("b", 3.0)], "g string, v double")
+    hist = sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect())
+    dens = sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())
+    assert sum(r[-1] for r in hist) == 52 and len(hist) == 8
+    assert len(dens) == 10
+    monkeypatch.setattr(stats, "BROADCAST_GROUPS", 1_000_000 - limit)
+    assert sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect()) == hist
+    assert [r[:3] for r in sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())] == [
+        r[:3] for r in dens]
