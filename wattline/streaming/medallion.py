@@ -327,7 +327,13 @@ def start_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str =
 
 
 def _ensure_tables(spark: SparkSession, layout: Layout) -> None:
-    """Create empty layer folders so downstream streams can start before data arrives."""
+    """Create empty layer tables so downstream streams can start before data arrives.
+
+    The tables are created as partitioned writes of no rows, which leave a
+    folder with no data file in it. A stream over bronze therefore finds the
+    file sink's commit log once bronze writes its first batch, and from then
+    on reads only committed files, never one the sink is still writing.
+    """
     for path, schema, parts in (
         (layout.bronze, BRONZE_SCHEMA, ()),
         (layout.silver, SILVER_SCHEMA, ("micro_batch",)),
@@ -336,6 +342,9 @@ def _ensure_tables(spark: SparkSession, layout: Layout) -> None:
         try:
             read_table(spark, layout, path, schema).limit(0).collect()
         except AnalysisException:  # the table does not exist yet
+            if not parts:
+                schema = T.StructType(schema.fields + [T.StructField("_empty_table", T.IntegerType())])
+                parts = ("_empty_table",)
             empty = spark.createDataFrame([], schema).write.mode("append").partitionBy(*parts)
             empty.format(layout.table_format).save(path)
 
