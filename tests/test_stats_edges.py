@@ -138,3 +138,24 @@ def test_grouped_profiles_same_with_and_without_broadcast(spark, monkeypatch, li
     assert sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect()) == hist
     assert [r[:3] for r in sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())] == [
         r[:3] for r in dens]
+
+
+def test_correlation_pairwise_complete_with_nulls(spark):
+    rows = [(1.0, 2.0, None), (2.0, 4.5, 1.0), (3.0, 5.5, 2.0), (4.0, None, 2.5), (5.0, 9.0, 5.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(x.col_a, x.col_b): x.r for x in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
+
+    def pearson(x, y):
+        pts = [(p, q) for p, q in zip(x, y) if p is not None and q is not None]
+        n = len(pts)
+        mx, my = sum(p for p, _ in pts) / n, sum(q for _, q in pts) / n
+        cov = sum((p - mx) * (q - my) for p, q in pts) / (n - 1)
+        sx = math.sqrt(sum((p - mx) ** 2 for p, _ in pts) / (n - 1))
+        sy = math.sqrt(sum((q - my) ** 2 for _, q in pts) / (n - 1))
+        return cov / (sx * sy)
+
+    cols = {k: [r[i] for r in rows] for i, k in enumerate("abc")}
+    for a in "abc":
+        for b in "abc":
+            want = 1.0 if a == b else pearson(cols[a], cols[b])
+            assert got[(a, b)] == pytest.approx(want, rel=1e-12)

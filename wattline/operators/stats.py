@@ -175,26 +175,36 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     NULL when fewer than two rows have both values or a deviation is 0;
     never an error. The diagonal is exactly 1 where defined.
+
+    A first, cheap aggregate counts the NULLs of each column. Pairs of
+    columns without NULLs use plain covariances and shared deviations; only
+    pairs that need it carry the masks that keep each pair's rows complete.
     """
-    aggs = []
+    casted = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    nulls = casted.agg(*[F.count(F.when(F.col(c).isNull(), F.lit(1))).alias(c) for c in columns]).first()
+    clean = {c for c in columns if nulls[c] == 0}
+    aggs = {}
     pairs = []
     for i, a in enumerate(columns):
-        for b in columns[i:]:
+        for j in range(i, len(columns)):
+            b = columns[j]
+            tag = f"{i}_{j}"
+            if a in clean and b in clean:
+                aggs.setdefault(f"sd_{i}", F.stddev_samp(a))
+                aggs.setdefault(f"sd_{j}", F.stddev_samp(b))
+                aggs[f"c_{tag}"] = F.covar_samp(a, b) if a != b else F.var_samp(a)
+                pairs.append((a, b, f"c_{tag}", f"sd_{i}", f"sd_{j}"))
+                continue
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{i}_{columns.index(b)}"
-            aggs += [
-                F.covar_samp(xa, xb).alias(f"c_{tag}"),
-                F.stddev_samp(xa).alias(f"sa_{tag}"),
-                F.stddev_samp(xb).alias(f"sb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    one = df.agg(*aggs)
+            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
+            aggs[f"c_{tag}"] = F.covar_samp(xa, xb)
+            aggs[f"sa_{tag}"] = F.stddev_samp(xa)
+            aggs[f"sb_{tag}"] = F.stddev_samp(xb)
+            pairs.append((a, b, f"c_{tag}", f"sa_{tag}", f"sb_{tag}"))
+    one = casted.agg(*[expr.alias(name) for name, expr in aggs.items()])
     entries = []
-    for a, b, tag in pairs:
-        sa, sb = F.col(f"sa_{tag}"), F.col(f"sb_{tag}")
-        r = F.try_divide(F.col(f"c_{tag}"), sa * sb)
+    for a, b, cov, sa, sb in pairs:
+        r = F.try_divide(F.col(cov), F.col(sa) * F.col(sb))
         if a == b:
             r = F.when(r.isNotNull(), F.lit(1.0))
         else:
