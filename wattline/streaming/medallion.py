@@ -5,7 +5,7 @@ reads the layer before it, so the topic is read once and a key is
 deduplicated once:
 
 * bronze: every record as text with its ingestion time, appended by the
-  Parquet file sink (exactly-once through the sink's commit log). The topic
+  file sink (Parquet or Delta; exactly-once through the sink's log). The topic
   coordinates (partition, offset, publish time) are kept next to the text.
 * silver: a ``foreachBatch`` insert-only merge. Within a micro-batch the
   earliest record of each key wins (a map-side partial ``min``); keys already
