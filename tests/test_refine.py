@@ -69,9 +69,9 @@ def test_dedup_summary_laws(spark, tables_dir):
     assert survivors == {(s["msg_partition"], s["msg_offset"]) for s in silver.values()}
 
 
-def test_payload_fields_keep_number_text(spark, sf001):
-    expected = bf.raw_leaf_texts(os.path.join(sf001, "energy_messages.parquet"))
-    got = refine_jobs.payload_fields(spark, sf001).collect()
+def test_payload_fields_keep_number_text(spark, tables_dir):
+    expected = bf.raw_leaf_texts(os.path.join(tables_dir, "energy_messages.parquet"))
+    got = refine_jobs.payload_fields(spark, tables_dir).collect()
     assert len(got) == len(expected)
     for r in got:
         e = expected[(r.msg_partition, r.msg_offset)]
@@ -79,9 +79,9 @@ def test_payload_fields_keep_number_text(spark, sf001):
             assert r[f] == e[f], (f, r[f], e[f])
 
 
-def test_envelope_parse_data_json(spark, sf001):
-    path = os.path.join(sf001, "energy_messages.parquet")
-    got = refine_jobs.envelope_parse(spark, sf001).collect()
+def test_envelope_parse_data_json(spark, tables_dir):
+    path = os.path.join(tables_dir, "energy_messages.parquet")
+    got = refine_jobs.envelope_parse(spark, tables_dir).collect()
     flat = {(r["msg_partition"], r["msg_offset"]): r for r in bf.flat_records(path)}
     assert len(got) == len(flat)
     for r in got:
@@ -109,8 +109,8 @@ def test_lenient_int(spark, text, value):
     assert got == value
 
 
-def test_lenient_cast_query(spark, sf001):
-    rows = refine_jobs.lenient_cast(spark, sf001).collect()
+def test_lenient_cast_query(spark, tables_dir):
+    rows = refine_jobs.lenient_cast(spark, tables_dir).collect()
     assert len({r.year_text for r in rows}) == len(rows)
     for r in rows:
         assert r.year == bf.lenient_int(r.year_text)
