@@ -147,29 +147,32 @@ def kde_curve(
             "_v", *[F.lit(row[c]).alias(c) for c in ("_n", "_min", "_max", "_h")]
         )
     step = (F.col("_max") - F.col("_min")) / F.lit(points - 1)
+    grid_x = F.col("_min") + (F.col("point") - 1) * step
+    z = (grid_x - F.col("_v")) / F.col("_h")
     terms = joined.select(
-        *group, "_v", "_n", "_min", "_max", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    ).withColumn("_x", F.col("_min") + (F.col("point") - 1) * step)
-    z = (F.col("_x") - F.col("_v")) / F.col("_h")
-    sums = terms.groupBy(*group, "point").agg(
-        F.sum(F.exp(-(z * z) / 2)).alias("_k"),
-        F.first("_x").alias("x"),
-        F.first("_n").alias("_n"),
-        F.first("_h").alias("_h"),
-        F.first("_min").alias("_min"),
-        F.first("_max").alias("_max"),
+        *group, "_v", "_min", "_max", "_h", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
     )
+    sums = terms.groupBy(*group, "point").agg(F.sum(F.exp(-(z * z) / 2)).alias("_k"))
+    if group:
+        curve = sums.join(F.broadcast(stats) if _small(stats) else stats, list(group))
+    else:
+        curve = sums.select("*", *[F.lit(row[c]).alias(c) for c in ("_n", "_min", "_max", "_h")])
     density = F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
     bin_width = (F.col("_max") - F.col("_min")) / F.lit(hist_bins)
-    return sums.select(
+    return curve.select(
         *group,
         F.col("point").cast("int").alias("point"),
-        "x",
+        grid_x.alias("x"),
         density.alias("density"),
         (density * F.col("_n") * bin_width).alias("scaled"),
     )
 
 
+def _small(stats: DataFrame) -> bool:
+    """Whether a per-group statistics table is within the broadcast bound (counted)."""
+    return stats.count() <= BROADCAST_GROUPS
+
+
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, pairwise-complete, in one aggregate.
 
