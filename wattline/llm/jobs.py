@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, packing, token_store, tokens
+from wattline.llm import fingerprints, near_duplicates, packing, token_store, tokens
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -20,6 +20,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that have at least 85% of their three-word shingles in common."""
+    return near_duplicates.groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack the token ids of all documents into sequences of 2,048: one row per piece, with its place and checksum."""
     pieces = packing.cut(read_table(spark, tables_dir, "documents"), tokens.default_tokenizer())

@@ -17,7 +17,7 @@ from struct import pack
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker, in each of two generations (about 200 bytes a word).
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 #: How byte-level vocabularies write bytes: those printable in Latin-1 as themselves, the others from code point 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
