@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, near_duplicates, packing, token_store, tokens
+from wattline.llm import fingerprints, line_dedup, near_duplicates, packing, token_store, tokens
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -20,6 +20,12 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
 
 
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages that other documents have as well: every document's remaining text, and how many chunks went."""
+    cleaned = line_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_chunks", F.char_length("text").alias("n_chars"))
+
+
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that have at least 85% of their three-word shingles in common."""
     return near_duplicates.groups(read_table(spark, tables_dir, "documents"), width=3, percent=85)
