@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, line_dedup, near_duplicates, packing, token_store, tokens
+from wattline.llm import fingerprints, language, line_dedup, near_duplicates, packing, personal_data, token_store, tokens
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -42,3 +42,19 @@ def store_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = workspace.new_run_dir(spark, "token-ids")
     token_store.write(read_table(spark, tables_dir, "documents"), folder, tokens.default_tokenizer())
     return token_store.read(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language with a model that has not seen a third of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    model = language.train(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages", "found.shares")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document: counts by kind, a digest of the patterns' spans, and all spans."""
+    found = personal_data.report(read_table(spark, tables_dir, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_term")
