@@ -19,6 +19,7 @@ def components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     folder, last = workspace.new_run_dir(spark, "components"), None
     links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    links = _written(links, f"{folder}/links")
     for step in range(1_000):
         both = links.union(links.select(F.col("b"), F.col("a")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))

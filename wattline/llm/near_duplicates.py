@@ -66,10 +66,10 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_i
     linkable = signed.where("n_shingles > 0 AND doc IS NOT NULL")
     classes = written(linkable.groupBy(*same).agg(F.min("doc").alias("class")), "classes")
     single = linkable.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
+    single = written(single.select("doc", "signature", "bands"), "single")
     near = written(graph.components(_neighbours(single, percent / 100 - MARGIN)), "neighbourhoods")
-    members = _with_sets(rows.join(near, rows["doc"] == near["node"]).drop("node").dropDuplicates(["doc"]), width)
-    members = members.select("component", "doc", "shingles").join(single.select("doc", "signature"), "doc")
-    links = graph.components(_links(members, near.count(), percent))
+    placed = written(_placed(near.withColumnRenamed("node", "doc").join(single.drop("bands"), "doc")), "places")
+    links = graph.components(_links(_with_sets(rows.join(placed, "doc"), width), near.count(), percent))
     found = classes.join(links, classes["class"] == links["node"], "left").select(
         *same, F.coalesce("component", "class").alias("component_id")
     )
@@ -145,14 +145,18 @@ def _neighbours(single: DataFrame, least: float) -> DataFrame:
     return pairs.join(signature["a"], "a").join(signature["b"], "b").where(_agreement("of_a", "of_b") >= least).select("a", "b")
 
 
+def _placed(members: DataFrame) -> DataFrame:
+    """Add how many blocks each member's neighbourhood has."""
+    size = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return members.join(size, "component")
+
+
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
     """Confirmed links (``a``, ``b``) that connect all similar members of each neighbourhood."""
-    blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
-        members.join(blocks, "component")
-        .select("component", "doc", "shingles", "signature", own.alias("own"), other.alias("other"))
+        members.select("component", "doc", "shingles", "signature", own.alias("own"), other.alias("other"))
         .withColumn("pair", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
         .withColumn("inner", F.col("own") == F.col("other"))
         .withColumn("task", F.pmod("pair", F.lit(n // BLOCK + 1)))

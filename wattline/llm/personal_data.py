@@ -108,12 +108,12 @@ def _disclosing(corpus: DataFrame, texts: DataFrame, base: DataFrame) -> DataFra
     values = around.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= SUPPORT)
     words = around.select("kind", "value", F.explode(F.array_distinct(_words("around"))).alias("word"))
     together = words.groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= SUPPORT)
-    seen = corpus.select(F.explode(F.array_distinct(_words("text"))).alias("word"))
-    seen = seen.join(together.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    seen = corpus.select(F.explode(F.transform(F.array_distinct(_words("text")), lambda w: F.xxhash64(w))).alias("hash"))
+    seen = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("n_word"))
     total = F.lit(float(max(corpus.count(), 2)))
     own = F.log(F.greatest(total / F.col("n_value"), F.lit(1.0001)))
     given = F.log(total * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
-    telling = together.join(values, ["kind", "value"]).join(seen, "word").where(given >= DISCLOSURE * own)
+    telling = together.join(values, ["kind", "value"]).join(seen, F.xxhash64("word") == F.col("hash")).where(given >= DISCLOSURE * own)
     hits = base.join(telling.select("kind", "value", "word"), ["kind", "value"]).select("id", "word").distinct()
     places = _matches(texts.join(hits.select("id").distinct(), "id", "left_semi"), {"term": WORD})
     places = places.join(hits.withColumnRenamed("id", "_id"), (F.col("id") == F.col("_id")) & (F.lower("value") == F.col("word")))
