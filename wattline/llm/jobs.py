@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import fingerprints, language, line_dedup, near_duplicates, packing, personal_data, token_store, tokens
+from wattline.llm import (
+    fingerprints,
+    html_text,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    personal_data,
+    pieces,
+    token_store,
+    tokens,
+    vector_search,
+)
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -58,3 +70,25 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.report(read_table(spark, tables_dir, "documents"))
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans", "n_term")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product of whole-number components, to every fiftieth vector."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    usable = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = read_table(spark, tables_dir, "embeddings").where(usable).select("vec_id", scaled.alias("vector"))
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document into pieces and decode it again: number and checksum of its ids, and whether the text came back."""
+    docs, model = read_table(spark, tables_dir, "documents"), pieces.default_model()
+    found = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
+    same = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
+    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), same.alias("restored"))
