@@ -12,6 +12,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.functions.messages import raw_number_text
 from wattline.operators import refine
 
 BASE = {
@@ -149,4 +150,23 @@ def test_empty_input(spark, ansi):
 def test_no_python_in_refine_plan(spark):
     plan = refine.gold_from_messages(_frame(spark, [json.dumps(BASE)]))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 2  # the second one only runs where the first failed
+
+
+def test_fields_keep_their_types_and_places(spark):
+    """Made-up messages: ids in quotes, payloads that are text or a list, names outside the payload, and odd numbers."""
+    texts = [
+        '{"user_id": "1234", "related_id": 7, "data": {"country": "X", "year": 2000, "gdp": "12d"}}',
+        '{"user_id": 1234, "event_type": "t", "data": "text"}',
+        '{"user_id": 1234, "event_type": "t", "data": [1, 2]}',
+        '{"year": 1900, "data": {"country": "X", "year": "2001", "gdp": "Infinity", "population": "1e3"}}',
+    ]
+    rows = [(i, 0, bytearray(t.encode())) for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "msg_offset long, msg_partition long, value binary").withColumn("publish_time", F.current_timestamp())
+    found = refine.parse_records(messages).orderBy("msg_offset").collect()
+    assert [(r["user_id"], r["related_id"], r["country"], r["year"], r["gdp"], r["is_object"]) for r in found] == [
+        (None, 7, "X", 2000, None, True), (1234, None, None, None, None, True), (1234, None, None, None, None, True),
+        (None, None, "X", 2001, None, True),
+    ]
+    assert found[1]["event_type"] == "t" and found[3]["population"] == 1000.0
+    assert spark.createDataFrame([(t,) for t in texts], "t string").select(raw_number_text(F.col("t"), "year")).collect()[3][0] is None

@@ -40,4 +40,4 @@ def test_selection_reads_only_needed_columns(spark, sf0001):
 
 
 def test_one_json_parse_per_message(spark, sf0001):
-    assert _plan(refine_jobs.dedup_events(spark, sf0001)).count("from_json") == 1
+    assert _plan(refine_jobs.dedup_events(spark, sf0001)).count("from_json") == 2

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.operators.ranking import global_rank
 from wattline.operators import dashboard, runs, stats
 
 
@@ -126,18 +127,36 @@ def test_regression_metrics_edges(spark):
     assert all(math.isnan(r.value) for r in rows) and len(rows) == 3
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_grouped_profiles_same_with_and_without_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(stats, "BROADCAST_GROUPS", limit)
+def test_grouped_profiles_same_with_and_without_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     df = spark.createDataFrame([("a", float(i % 7)) for i in range(50)] + [("b", 1.0), ("b", 3.0)], "g string, v double")
     hist = sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect())
     dens = sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())
     assert sum(r[-1] for r in hist) == 52 and len(hist) == 8
     assert len(dens) == 10
-    monkeypatch.setattr(stats, "BROADCAST_GROUPS", 1_000_000 - limit)
-    assert sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect()) == hist
-    assert [r[:3] for r in sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())] == [
-        r[:3] for r in dens]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert sorted(tuple(r) for r in stats.histogram(df, "v", 4, group=("g",)).collect()) == hist
+        assert [r[:3] for r in sorted(tuple(r) for r in stats.kde_curve(df, "v", 4, points=5, group=("g",)).collect())] == [
+            r[:3] for r in dens]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_grouped_histogram_sees_values_added_to_the_table(spark, scratch):
+    """The run that is added later lies outside the first one's edges."""
+    spark.createDataFrame([("a", 1.0), ("a", 2.0)], "g string, v double").write.parquet(f"{scratch}/log")
+    read = lambda: stats.histogram(spark.read.parquet(f"{scratch}/log"), "v", 4, group=("g",))
+    assert sum(r["n"] for r in read().collect()) == 2
+    spark.createDataFrame([("a", 9.0), ("b", 5.0)], "g string, v double").write.mode("append").parquet(f"{scratch}/log")
+    assert sum(r["n"] for r in read().collect()) == 4
+
+
+def test_ranks_of_many_rows_have_no_gap(spark):
+    df = spark.range(1_000_000).selectExpr("id", "(id * 7919) % 1000 / 10.0D AS r2", "repeat('x', 20) AS name")
+    ranked = global_rank(df, [F.col("r2").desc_nulls_last(), F.col("id").asc()])
+    row = ranked.agg(F.count_distinct("rank").alias("n"), F.min("rank").alias("low"), F.max("rank").alias("high")).first()
+    assert (row["n"], row["low"], row["high"]) == (1_000_000, 1, 1_000_000)
 
 
 def test_correlation_pairwise_complete_with_nulls(spark):

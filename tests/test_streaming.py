@@ -126,17 +126,17 @@ def test_monitors_do_not_count_rewritten_partitions_twice(spark, sf0001, scratch
 
 
 def test_continuous_mode_keeps_layers_current(spark, sf0001, scratch):
-    """All layers run at once on the default trigger while records keep landing."""
+    """All layers run at once on the default trigger while records keep landing, each drop as one file."""
     records = tables.messages(spark, sf0001)
     landing = os.path.join(scratch, "landing")
     cutoff = F.lit(dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc))
-    topic.publish(records.where(F.col("publish_time") < cutoff), landing)
+    topic.publish(records.where(F.col("publish_time") < cutoff).coalesce(1), landing)
     layout = Layout(os.path.join(scratch, "deploy"))
     queries = medallion.start_medallion(spark, landing, layout)
     try:
         for q in queries:
             q.processAllAvailable()
-        topic.publish(records.where(F.col("publish_time") >= cutoff), landing)
+        topic.publish(records.where(F.col("publish_time") >= cutoff).coalesce(1), landing)
         for _ in range(2):
             for q in queries:
                 q.processAllAvailable()
@@ -145,3 +145,13 @@ def test_continuous_mode_keeps_layers_current(spark, sf0001, scratch):
     finally:
         for q in queries:
             q.stop()
+
+
+def test_topic_without_valid_messages_gives_empty_tables(spark, scratch):
+    rows = [(i, 0, dt.datetime(2024, 1, 1), bytearray(b"junk")) for i in range(3)]
+    records = spark.createDataFrame(rows, "msg_offset long, msg_partition int, publish_time timestamp, value binary")
+    topic.publish(records, os.path.join(scratch, "landing"))
+    layout = Layout(os.path.join(scratch, "deploy"))
+    medallion.run_medallion(spark, os.path.join(scratch, "landing"), layout, console=True)
+    counts = [medallion.read_layer(spark, layout, layer).count() for layer in ("bronze", "silver", "gold")]
+    assert counts == [3, 0, 0]

@@ -41,15 +41,15 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD
 # Name of the field that receives the text of a value that is not a JSON object.
 CORRUPT = "_corrupt_record"
 
-# The envelope as the refine job reads it. Every leaf is text, so a JSON object
-# always parses and only a value that is not a JSON object (junk, empty,
-# truncated) fills the corrupt-record field; ids are typed afterwards.
+# The envelope as the refine job reads it. A value that is not a JSON object
+# (junk, empty, truncated) fills the corrupt-record field, and so does one whose
+# ``data`` is text or a list. Ids keep their JSON type, which tells 12 from "12".
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("timestamp", T.StringType()),
-        T.StructField("user_id", T.StringType()),
+        T.StructField("user_id", T.VariantType()),
         T.StructField("event_type", T.StringType()),
-        T.StructField("related_id", T.StringType()),
+        T.StructField("related_id", T.VariantType()),
         T.StructField("data", PAYLOAD_SCHEMA),
         T.StructField(CORRUPT, T.StringType()),
     ]
@@ -102,10 +102,9 @@ def is_object(envelope: Column) -> Column:
     return envelope.isNotNull() & envelope[CORRUPT].isNull()
 
 
-def json_int(text: Column) -> Column:
-    """An integer field: the text of a JSON integer as int; anything else NULL."""
-    digits = F.regexp_extract(text, r"^-?[0-9]+$", 0)
-    return F.when(digits != F.lit(""), digits).try_cast("int")
+def json_int(value: Column) -> Column:
+    """An integer field: a JSON integer as int; anything else, such as a number in quotes, NULL."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
 def payload_text(leaf: Column) -> Column:
@@ -119,13 +118,13 @@ def data_json(data_text: Column) -> Column:
 
 
 def raw_number_text(text: Column, field: str) -> Column:
-    """The number token of ``"field": <number>`` exactly as written, else NULL.
+    """The number token of ``"field": <number>`` inside ``data`` exactly as written, else NULL.
 
     Spark re-renders parsed numbers (7086998387.0 becomes 7.086998387E9), so the
     literal text is taken from the message itself.
     """
     pattern = r'"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    found = F.regexp_extract(text, pattern, 1)
+    found = F.regexp_extract(F.regexp_extract(text, r'"data"\s*:\s*(\{[^{}]*\})', 1), pattern, 1)
     return F.when(found != F.lit(""), found)
 
 
@@ -140,6 +139,5 @@ def lenient_int(text: Column) -> Column:
 
 
 def lenient_double(text: Column) -> Column:
-    """Numeric text as a double; junk, NaN and NULL give NULL."""
-    value = text.try_cast("double")
-    return F.when(~F.isnan(value), value)
+    """Decimal or exponent text as a double; junk, "12d", "Infinity", NaN and NULL give NULL."""
+    return F.when(F.translate(text, "0123456789+-.eE ", "") == "", text.try_cast("double"))

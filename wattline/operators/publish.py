@@ -92,12 +92,13 @@ def as_topic_records(messages: DataFrame, publish_time: Column | None = None) ->
     """Messages in the topic's record layout: msg_offset, msg_partition, publish_time, value.
 
     A folder target has no broker to assign offsets, so the partition is the
-    writing task and the offset a per-task sequence, both unique per record.
+    writing task and the offset a per-task sequence that starts from the clock:
+    unique per record, and rising from one publication to the next.
     """
     stamp = publish_time if publish_time is not None else F.current_timestamp()
     seq = F.monotonically_increasing_id()
     return messages.select(
-        (seq % F.lit(1 << 33)).alias("msg_offset"),
+        (F.unix_millis(F.current_timestamp()) * F.lit(1 << 22) + seq % F.lit(1 << 33)).alias("msg_offset"),
         F.spark_partition_id().alias("msg_partition"),
         stamp.alias("publish_time"),
         F.encode(F.col("message"), "UTF-8").alias("value"),

@@ -2,9 +2,11 @@
 
 ``Window.orderBy(...)`` with no partition moves every row to a single task.
 Here rows are range-partitioned on the sort key, numbered within each
-partition, and shifted by the row count of all earlier partitions. Only one
-row per partition (its count) is ever gathered, and that table is joined back
-with a broadcast whose size is the number of partitions.
+partition, and shifted by the row count of all earlier partitions. The
+partitioned rows are written once: ranges come from a sample, and sampling twice
+could move rows between them. Only one row per partition (its count) is ever
+gathered, and that table is joined back with a broadcast whose size is the number
+of partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.sources import workspace
+
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1..n in the total order given by ``order``.
@@ -22,7 +26,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", part
     tie on every sort column get distinct ranks in an arbitrary order.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    folder = workspace.new_run_dir(df.sparkSession, "rank")
+    df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(

@@ -74,14 +74,18 @@ def parse_text(decoded: DataFrame, text_col: str = "raw_message") -> DataFrame:
     # The single-element explode is a barrier: filters on parsed fields stay
     # above it, so Catalyst cannot inline (and repeat) the parse inside them.
     parsed = decoded.select("*", F.explode(F.array(parse_envelope(text_col))).alias("_env"))
-    env = F.col("_env")
-    ok = is_object(env)
-    payload = {f: payload_text(env["data"][f]) for f in PAYLOAD_FIELDS}
+    # Only what failed is parsed again: its envelope stands even if ``data`` is text or a list.
+    again = F.when(~is_object(F.col("_env")), parse_envelope(text_col, data_as_text=True))
+    parsed = parsed.select("*", F.explode(F.array(again)).alias("_bare"))
+    env, bare = F.col("_env"), F.col("_bare")
+    whole = is_object(env)
+    ok = whole | F.coalesce(is_object(bare), F.lit(False))
+    payload = {f: F.when(whole, payload_text(env["data"][f])) for f in PAYLOAD_FIELDS}
     fields: dict[str, Column] = {
-        "event_timestamp": env["timestamp"],
-        "user_id": json_int(env["user_id"]),
-        "event_type": env["event_type"],
-        "related_id": json_int(env["related_id"]),
+        "event_timestamp": F.when(whole, env["timestamp"]).otherwise(bare["timestamp"]),
+        "user_id": json_int(F.when(whole, env["user_id"]).otherwise(bare["user_id"])),
+        "event_type": F.when(whole, env["event_type"]).otherwise(bare["event_type"]),
+        "related_id": json_int(F.when(whole, env["related_id"]).otherwise(bare["related_id"])),
         "country": payload["country"],
         "year": lenient_int(payload["year"]),
     }

@@ -30,26 +30,6 @@ def _bounds(values: DataFrame, value: str, group: Sequence[str]) -> DataFrame:
     )
 
 
-# Most groups whose statistics are broadcast to the values instead of shuffled with them.
-BROADCAST_GROUPS = 200_000
-
-
-def join_group_stats(values: DataFrame, stats: DataFrame, group: Sequence[str],
-                     limit: int | None = None) -> DataFrame:
-    """Attach per-group statistics to every value.
-
-    The statistics table has one row per group. It is counted first: when it
-    holds at most ``limit`` groups (default ``BROADCAST_GROUPS``) it is broadcast, so the values are never
-    shuffled for the join and a group holding a large share of them costs
-    nothing extra. Beyond that it is a shuffled join, where adaptive execution
-    splits skewed groups.
-    """
-    limit = BROADCAST_GROUPS if limit is None else limit
-    stats = stats.persist()
-    right = F.broadcast(stats) if stats.count() <= limit else stats
-    return values.join(right, list(group))
-
-
 def bin_index(v: Column, lo: Column, width: Column, bins: int) -> Column:
     """Equal-width bin 1..bins; the maximum falls in the last bin."""
     return F.least(F.floor((v - lo) / width) + 1, F.lit(bins)).cast("int")
@@ -79,7 +59,7 @@ def histogram(
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
     frame = per_group.select(*group, F.col("_lo"), width.alias("_w"))
     if group:
-        binned = join_group_stats(values, frame, group)
+        binned = values.join(frame, list(group))
     else:
         row = frame.first()
         if row is None:
@@ -136,7 +116,7 @@ def kde_curve(
         (F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))).alias("_h"),
     )
     if group:
-        joined = join_group_stats(values, stats, group)
+        joined = values.join(stats, list(group))
     else:
         row = stats.first()
         if row is None:
@@ -154,7 +134,7 @@ def kde_curve(
     )
     sums = terms.groupBy(*group, "point").agg(F.sum(F.exp(-(z * z) / 2)).alias("_k"))
     if group:
-        curve = sums.join(F.broadcast(stats) if _small(stats) else stats, list(group))
+        curve = sums.join(stats, list(group))
     else:
         curve = sums.select("*", *[F.lit(row[c]).alias(c) for c in ("_n", "_min", "_max", "_h")])
     density = F.col("_k") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))
@@ -168,11 +148,6 @@ def kde_curve(
     )
 
 
-def _small(stats: DataFrame) -> bool:
-    """Whether a per-group statistics table is within the broadcast bound (counted)."""
-    return stats.count() <= BROADCAST_GROUPS
-
-
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, pairwise-complete, in one aggregate.
 

@@ -17,16 +17,19 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if it is unset."""
+    """The shared checkpoint folder of the session; a private one only on a single machine that names none."""
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
     try:
         sc = spark.sparkContext
     except Exception:  # a remote (Connect) session exposes only its conf
         sc = None
     root = sc.getCheckpointDir() if sc is not None else None
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            root = tempfile.mkdtemp(prefix="wattline-")
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="wattline-")
         if sc is not None:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
@@ -39,7 +42,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def stable_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder that persists across runs, for stores that runs append to."""
+    """A folder for stores that runs append to; it outlives the application if ``spark.checkpoint.dir`` is set."""
     return _join(checkpoint_root(spark), "wattline", *parts)
 
 

@@ -258,8 +258,8 @@ def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
     return _trigger(writer, bounded).start()
 
 
-def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, rows: int = 20) -> StreamingQuery:
-    """Print each gold micro-batch to the driver console, untruncated."""
+def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, rows: int = 2**31 - 1) -> StreamingQuery:
+    """Print each gold micro-batch to Spark's driver console: all its rows, unless ``rows`` asks for a preview."""
     gold = read_table_stream(spark.readStream, layout, layout.gold, GOLD_SCHEMA).select(*refine.GOLD_COLUMNS)
     writer = (
         gold.writeStream.format("console")
@@ -287,6 +287,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
     is raised.
     """
     if bounded:
+        _ensure_tables(spark, layout)
         done = []
         for start in (
             lambda: start_bronze(spark, source, layout, fmt, options, True),
