@@ -26,7 +26,7 @@ SPACE = "▁"
 #: Spaces and the characters after them; no piece reaches from a character into a following space.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Texts encoded together, characters in one suffix array, and words remembered by a worker.
-TEXTS, CHARACTERS, CACHED_WORDS = 1_000, 1 << 19, 300_000
+TEXTS, CHARACTERS, CACHED_WORDS = 2_000, 1 << 19, 300_000
 
 
 def default_model() -> str:
@@ -208,7 +208,8 @@ def encode(text: Column, model: str) -> Column:
         some = (texts.iloc[at : at + TEXTS].tolist() for at in range(0, len(texts), TEXTS))
         return pd.Series([ids for part in some for ids in vocabulary(model).encode(part)], dtype=object)
 
-    return encoded(text)
+    # Else Spark encodes anew for every column that is made from the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, model: str) -> Column:
