@@ -26,7 +26,10 @@ SPACE = "▁"
 #: Spaces and the characters after them; no piece reaches from a character into a following space.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Texts encoded together, characters in one suffix array, and words remembered by a worker.
-TEXTS, CHARACTERS, CACHED_WORDS = 2_000, 1 << 19, 300_000
+TEXTS, CHARACTERS, CACHED_WORDS = 2_000, 1 << 19, 800_000
+
+#: Marks in the lattice beside pieces: a character that is no piece, a place not reached yet, and the start of a word.
+UNKNOWN, UNREACHED, START = -1, -2, -3
 
 
 def default_model() -> str:
@@ -35,13 +38,22 @@ def default_model() -> str:
 
 
 def sorted_suffixes(codes: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all suffixes in the order of their first ``length`` characters, by doubling."""
+    """Starts of all suffixes in the order of their first ``length`` characters, by doubling.
+
+    The first keys hold as many characters as fit into 63 bits.
+    """
     rank, reach = np.unique(codes, return_inverse=True)[1].astype(np.int64), 1
     while reach < length:
-        following = np.zeros_like(rank)
-        following[:-reach] = rank[reach:] + 1
-        rank = np.unique(rank * (rank.max() + 2) + following, return_inverse=True)[1]
-        reach *= 2
+        size = int(rank.max(initial=0)) + 2
+        key, joined = rank, 1
+        while reach * joined < length and size ** (joined + 1) < 2**63:
+            following = np.zeros_like(rank)
+            following[: max(len(rank) - reach * joined, 0)] = rank[reach * joined :] + 1
+            key, joined = key * size + following, joined + 1
+        reach *= joined
+        if reach >= length:
+            return np.argsort(key, kind="stable")
+        rank = np.unique(key, return_inverse=True)[1]
     return np.argsort(rank, kind="stable")
 
 
@@ -76,7 +88,21 @@ class Pieces:
         for row, i in enumerate(ids):
             self.codes[row, : self.lengths[row]] = [ord(c) for c in self.text[i]]
         self.words: dict[str, bytes] = {}
-        self.beside: dict[tuple[int, int], bool] = {}
+        #: The same as arrays by id, and the merge of each pair of pieces that together are a piece.
+        size = model.get_piece_size()
+        self.step, self.left, self.right = np.full(size, -1), np.full(size, -1), np.full(size, -1)
+        self.width = np.ones(size + 1, np.int64)
+        for i, text in self.text.items():
+            self.step[i], self.width[i] = self.made[i], len(text)
+            self.left[i], self.right[i] = self.halves.get(i) or (-1, -1)
+        pairs = {
+            self.id[text[:cut]] * size + self.id[text[cut:]]: self.made[i]
+            for i, text in self.text.items()
+            for cut in range(1, len(text))
+            if text[:cut] in self.id and text[cut:] in self.id
+        }
+        self.pairs = np.array(sorted(pairs))
+        self.merge = np.array([pairs[k] for k in self.pairs.tolist()])
 
     def _halves(self, text: str) -> tuple[int, int] | None:
         """The last two parts that merging leaves of a piece, or None if it never makes the piece."""
@@ -89,30 +115,30 @@ class Pieces:
             parts[n : n + 2] = [parts[n] + parts[n + 1]]
         return (self.id[parts[0]], self.id[parts[1]]) if all(p in self.id for p in parts) else None
 
-    def _stay_apart(self, a: int, b: int) -> bool:
-        """Whether merging the joined text of two pieces ends with these two.
+    def _stay_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether merging the joined text of two pieces ends with these two, for many pairs at once.
 
         Goes back through their merges, latest first. At each step the parts that
         touch must not have a merge of their own that comes earlier.
         """
-        limit = len(self.made)
-        while True:
-            across = self.id.get(self.text[a] + self.text[b])
-            if across is not None and self.made[across] < limit:
-                return False
-            if self.made[a] > self.made[b]:
-                limit, halves = self.made[a], self.halves[a]
-                a = halves[1] if halves else -1
-            elif self.made[b] >= 0:
-                limit, halves = self.made[b] + 1, self.halves[b]
-                b = halves[0] if halves else -1
-            else:
-                return True
-            if min(a, b) < 0:
-                return False
+        apart, rows = np.zeros(len(a), bool), np.arange(len(a))
+        limit = np.full(len(a), len(self.made))
+        while len(rows):
+            key = a * len(self.step) + b
+            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+            fine = (self.pairs[at] != key) | (self.merge[at] >= limit)
+            of_a, of_b = self.step[a], self.step[b]
+            done = fine & (of_a < 0) & (of_b < 0)
+            apart[rows[done]] = True
+            later = of_a > of_b
+            a, b = np.where(later, self.right[a], a), np.where(later, b, self.left[b])
+            limit = np.where(later, of_a, of_b + 1)
+            on = fine & ~done & (a >= 0) & (b >= 0)
+            a, b, limit, rows = a[on], b[on], limit[on], rows[on]
+        return apart
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and rows of all pieces that occur in ``codes``, by place."""
+        """Places and rows of all pieces that occur in ``codes``."""
         suffixes = sorted_suffixes(codes, self.longest)
         padded = np.concatenate([codes, np.zeros(self.longest, codes.dtype)])
         low, high = np.zeros(len(self.ids), np.int64), np.full(len(self.ids), len(codes))
@@ -124,53 +150,53 @@ class Pieces:
         n = np.maximum(high - low, 0)
         row = np.repeat(np.arange(len(n)), n)
         place = suffixes[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
-        order = np.argsort(place, kind="stable")
-        return place[order], row[order]
+        return place, row
 
     def learn(self, words: list[str]) -> None:
-        """Work out the ids of new words, which are then in ``words``."""
-        joined = "\0".join(words) + "\0"
-        codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        """Work out the ids of new words, which are then in ``words``.
+
+        All words are relaxed side by side, one character further each time.
+        """
+        codes = np.frombuffer(("\0".join(words) + "\0").encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        sizes = np.array([len(w) for w in words])
+        starts = np.cumsum(sizes + 1) - sizes - 1
+        depth = np.arange(len(codes)) - np.repeat(starts, sizes + 1)
         place, row = self._edges(codes)
-        single = np.zeros(len(codes), bool)
-        single[place[self.lengths[row] == 1]] = True
-        last: list[int | None] = [None] * (len(codes) + 1)
-        starts = np.concatenate([[0], np.cumsum([len(w) + 1 for w in words])]).tolist()
-        unknown = np.flatnonzero(~single)
-        place, row = np.concatenate([place, unknown]), np.concatenate([row, np.full(len(unknown), -1)])
-        order = np.argsort(place, kind="stable")
-        for s in starts[:-1]:
-            last[s] = -2
-        beside = self.beside
-        ids, lengths = np.append(self.ids, -1)[row[order]].tolist(), np.append(self.lengths, 1)[row[order]].tolist()
-        ends = set(starts)
-        for at, piece, length in zip(place[order].tolist(), ids, lengths):
-            before = last[at]
-            if before is None or last[at + length] is not None and at + length not in ends:
-                continue
-            if before >= 0 and piece >= 0:
-                pair = (before, piece)
-                if pair not in beside:
-                    beside[pair] = self._stay_apart(before, piece)
-                if not beside[pair]:
-                    continue
-            elif piece >= 0 and self.made[piece] >= 0 and self.halves[piece] is None:
-                continue
-            if at + length not in ends:
-                last[at + length] = piece
-        if len(beside) > 1_000_000:
-            beside.clear()
-        for word, start in zip(words, starts):
-            found, at = [], start + len(word)
-            while at > start:
-                piece = last[at]
-                if piece < 0:
-                    found += [self.bytes[b] for b in reversed(word[at - start - 1].encode("utf-8", "replace"))]
-                    at -= 1
-                else:
-                    found.append(piece)
-                    at -= len(self.text[piece])
-            self.words[word] = np.array(found[::-1], "<u4").tobytes()
+        missing = np.ones(len(codes), bool)
+        missing[place[self.lengths[row] == 1]] = False
+        missing[starts + sizes] = False
+        piece = np.concatenate([self.ids[row], np.full(missing.sum(), UNKNOWN)])
+        place = np.concatenate([place, np.flatnonzero(missing)])
+        # Small integers are sorted by their digits.
+        position = depth[place].astype(np.min_scalar_type(int(sizes.max())))
+        order = np.argsort(position, kind="stable")
+        place, piece = place[order], piece[order]
+        steps = np.cumsum(np.bincount(position))
+        last = np.full(len(codes), UNREACHED)
+        last[starts] = START
+        for a, b in zip([0, *steps.tolist()], steps.tolist()):
+            to = place[a:b] + self.width[piece[a:b]]
+            new = np.flatnonzero((last[to] == UNREACHED) & (last[place[a:b]] != UNREACHED))
+            before, after = last[place[a:b][new]], piece[a:b][new]
+            fits = (after < 0) | (self.step[after] < 0) | (self.left[after] >= 0)
+            both = np.flatnonzero((before >= 0) & (after >= 0))
+            fits[both] = self._stay_apart(before[both], after[both])
+            last[to[new[fits]]] = after[fits]
+        ends, used = starts + sizes, np.zeros(len(codes), bool)
+        while len(ends := ends[last[ends] != START]):
+            used[ends] = True
+            ends = ends - self.width[last[ends]]
+        found = last[used]
+        bounds = np.concatenate([[0], np.cumsum(used)])[np.append(starts, len(codes))]
+        odd = np.add.reduceat(np.append(found == UNKNOWN, False), bounds[:-1]) > 0
+        data = found.astype("<u4").tobytes()
+        self.words.update(zip(words, map(data.__getitem__, map(slice, (4 * bounds[:-1]).tolist(), (4 * bounds[1:]).tolist()))))
+        for n in np.flatnonzero(odd).tolist():
+            places = np.flatnonzero(used[starts[n] : starts[n] + sizes[n] + 1]).tolist()
+            ids = []
+            for at, i in zip(places, found[bounds[n] : bounds[n + 1]].tolist()):
+                ids += [i] if i != UNKNOWN else [self.bytes[x] for x in words[n][at - 1].encode("utf-8", "replace")]
+            self.words[words[n]] = np.array(ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers; none for missing ones."""
