@@ -26,7 +26,7 @@ SPACE = "▁"
 #: Spaces and the characters after them; no piece reaches from a character into a following space.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Texts encoded together, characters in one suffix array, and words remembered by a worker.
-TEXTS, CHARACTERS, CACHED_WORDS = 2_000, 1 << 19, 800_000
+TEXTS, CHARACTERS, CACHED_WORDS = 1_000, 1 << 18, 500_000
 
 #: Marks in the lattice beside pieces: a character that is no piece, a place not reached yet, and the start of a word.
 UNKNOWN, UNREACHED, START = -1, -2, -3
@@ -83,7 +83,7 @@ class Pieces:
         self.halves = {i: self._halves(self.text[i]) for i in order}
         self.longest = max(map(len, self.id))
         ids = sorted(self.id.values())
-        self.ids, self.lengths = np.array(ids), np.array([len(self.text[i]) for i in ids])
+        self.ids, self.lengths = np.array(ids, np.int32), np.array([len(self.text[i]) for i in ids])
         self.codes = np.zeros((len(ids), self.longest), np.int64)
         for row, i in enumerate(ids):
             self.codes[row, : self.lengths[row]] = [ord(c) for c in self.text[i]]
@@ -148,8 +148,8 @@ class Pieces:
             low[rows] = _bound(padded, suffixes + depth, a, b, wanted)
             high[rows] = _bound(padded, suffixes + depth, low[rows], b, wanted + 1)
         n = np.maximum(high - low, 0)
-        row = np.repeat(np.arange(len(n)), n)
-        place = suffixes[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
+        row = np.repeat(np.arange(len(n), dtype=np.int32), n)
+        place = suffixes.astype(np.int32)[np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)]
         return place, row
 
     def learn(self, words: list[str]) -> None:
@@ -165,8 +165,8 @@ class Pieces:
         missing = np.ones(len(codes), bool)
         missing[place[self.lengths[row] == 1]] = False
         missing[starts + sizes] = False
-        piece = np.concatenate([self.ids[row], np.full(missing.sum(), UNKNOWN)])
-        place = np.concatenate([place, np.flatnonzero(missing)])
+        piece = np.concatenate([self.ids[row], np.full(missing.sum(), UNKNOWN, np.int32)])
+        place = np.concatenate([place, np.flatnonzero(missing).astype(np.int32)])
         # Small integers are sorted by their digits.
         position = depth[place].astype(np.min_scalar_type(int(sizes.max())))
         order = np.argsort(position, kind="stable")
