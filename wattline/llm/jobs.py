@@ -88,7 +88,7 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document into pieces and decode it again: number and checksum of its ids, and whether the text came back."""
-    docs, model = read_table(spark, tables_dir, "documents"), pieces.default_model()
-    found = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("ids"))
-    same = pieces.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return found.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), same.alias("restored"))
+    docs = read_table(spark, tables_dir, "documents")
+    found = docs.select("doc_id", pieces.encode_checked(F.col("text"), pieces.default_model()).alias("found"))
+    n_pieces = (F.length("found.ids") / 4).cast("long")
+    return found.select("doc_id", n_pieces.alias("n_pieces"), F.crc32("found.ids").alias("ids_crc32"), "found.restored")

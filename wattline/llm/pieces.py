@@ -246,3 +246,22 @@ def decode(ids: Column, model: str) -> Column:
         return column.map(vocabulary(model).decode)
 
     return decoded(ids)
+
+
+def encode_checked(text: Column, model: str) -> Column:
+    """``ids`` of each whole text as :func:`encode` gives them, and whether they decode to the text again (``restored``).
+
+    Both are done by the same Python worker, which holds one vocabulary.
+    """
+
+    @F.pandas_udf("ids binary, restored boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        found, same, known = [], [], vocabulary(model)
+        for at in range(0, len(texts), TEXTS):
+            part = texts.iloc[at : at + TEXTS].tolist()
+            ids = known.encode(part)
+            found += ids
+            same += [known.decode(i) == (t or "") for i, t in zip(ids, part)]
+        return pd.DataFrame({"ids": pd.Series(found, dtype=object), "restored": pd.Series(same, dtype=bool)})
+
+    return checked.asNondeterministic()(text)
