@@ -29,3 +29,14 @@ def test_ids_match_the_library_and_texts_come_back(spark, make_docs, documents):
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(r["text"] or "")
         assert r["back"] == (r["text"] or "")
     assert make_docs([]).select(pieces.encode(F.col("text"), model)).collect() == []
+
+
+def test_checked_encoding_gives_the_same_ids(spark, make_docs):
+    model = pieces.default_model()
+    library = SentencePieceProcessor(model_file=model)
+    docs = make_docs(list(enumerate([*ODD, "x" * 70_000, "same, same. same"] * 2)))
+    rows = docs.select("text", pieces.encode_checked(F.col("text"), model).alias("found")).select("text", "found.*").collect()
+    assert len(rows) == 2 * len(ODD) + 4
+    for r in rows:
+        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(r["text"] or "")
+        assert r["restored"]
