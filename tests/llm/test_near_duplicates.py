@@ -63,6 +63,18 @@ def test_empty_repeated_and_keyless_rows(make_docs):
     ]
 
 
+def test_no_task_holds_a_large_neighbourhood(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    members = spark.range(3000).selectExpr("id AS doc", "IF(id < 2000, 0, id div 4) AS component")
+    dealt = near_duplicates._dealt(near_duplicates._placed(members), 3000).collect()
+    tasks, met = defaultdict(int), defaultdict(set)
+    for r in dealt:
+        tasks[r["task"]] += 1
+        met[r["pair"]].add(r["own"])
+    assert max(tasks.values()) <= 300
+    assert sum(len(blocks) == 2 for blocks in met.values()) == 20 * 19 / 2
+
+
 def test_components_match_a_search(spark):
     draw = random.Random(3)
     links = [(i, i + 1) for i in range(200, 300)] + [(draw.randrange(200), draw.randrange(200)) for _ in range(120)]

@@ -40,6 +40,8 @@ MISS = 1e-4
 MARGIN = 0.2
 #: Members in one block of a neighbourhood.
 BLOCK = 512
+#: Neighbourhoods with fewer members share tasks; in larger ones each pair of blocks is a task.
+ALONE = 64
 _MIX = np.random.default_rng(20_240_501).integers(0, 2**32, (2, HASHES), dtype=np.uint32)
 
 
@@ -146,28 +148,34 @@ def _neighbours(single: DataFrame, least: float) -> DataFrame:
 
 
 def _placed(members: DataFrame) -> DataFrame:
-    """Add how many blocks each member's neighbourhood has."""
-    size = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    return members.join(size, "component")
+    """Add how many members each member's neighbourhood has."""
+    return members.join(members.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "component")
 
 
-def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Confirmed links (``a``, ``b``) that connect all similar members of each neighbourhood."""
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (
-        members.select("component", "doc", "shingles", "signature", own.alias("own"), other.alias("other"))
-        .withColumn("pair", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
+def _dealt(members: DataFrame, n: int) -> DataFrame:
+    """Deal ``n`` members out in pairs of blocks, and the pairs to tasks of about two blocks at most."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc"), blocks).cast("int")
+    pair = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        members.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("pair", pair)
         .withColumn("inner", F.col("own") == F.col("other"))
-        .withColumn("task", F.pmod("pair", F.lit(n // BLOCK + 1)))
-        .drop("component", "other")
+        .withColumn("task", F.when(F.col("size") < ALONE, F.pmod("pair", F.lit(n // BLOCK + 1))).otherwise(F.col("pair")))
+        .drop("component", "other", "size")
     )
 
+
+def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Confirmed links (``a``, ``b``) that connect all similar members of each neighbourhood."""
+
     def verified(rows: pd.DataFrame) -> pd.DataFrame:
         found = [link for _, pair in rows.groupby("pair") for link in _connect(pair, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("task").applyInPandas(verified, "a long, b long")
+    members = members.select("component", "size", "doc", "shingles", "signature")
+    return _dealt(members, n).groupBy("task").applyInPandas(verified, "a long, b long")
 
 
 @lru_cache
