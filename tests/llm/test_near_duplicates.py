@@ -6,6 +6,8 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+
 from wattline.llm import graph, near_duplicates
 
 
@@ -63,6 +65,17 @@ def test_empty_repeated_and_keyless_rows(make_docs):
     ]
 
 
+def test_similar_members_of_a_crowded_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    draw = np.random.default_rng(4)
+    signatures = draw.integers(0, 2**16, (400, near_duplicates.HASHES)).astype("<u2")
+    signatures[200:, :110] = signatures[:200, :110]
+    rows = [(i, 50, x.tobytes(), [7]) for i, x in enumerate(signatures)]
+    single = spark.createDataFrame(rows, "doc long, n_shingles long, signature binary, bands array<long>")
+    found = {tuple(sorted(r)) for r in near_duplicates._neighbours(single, 85).collect()}
+    assert found == {(i, i + 200) for i in range(200)}
+
+
 def test_no_task_holds_a_large_neighbourhood(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 100)
     members = spark.range(3000).selectExpr("id AS doc", "IF(id < 2000, 0, id div 4) AS component")

@@ -2,8 +2,9 @@
 
 1. Documents with equal shingle sets form a class, and one of each class goes on.
 2. Bands of a MinHash signature bring similar classes into common buckets. Every
-   member is compared with two members of its bucket, never with all of them, and
-   roughly similar ones form neighbourhoods.
+   member is compared with two members of its bucket, and roughly similar ones form
+   neighbourhoods. Members that are not very close to either are compared with each
+   other as well, so every similar pair of a bucket ends up in one neighbourhood.
 3. Inside a neighbourhood, signatures are compared a batch of hashes at a time. A
    pair is dropped as soon as the posterior probability that it reaches the
    threshold falls below a chosen miss probability. Survivors are confirmed on
@@ -68,9 +69,9 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_i
     linkable = signed.where("n_shingles > 0 AND doc IS NOT NULL")
     classes = written(linkable.groupBy(*same).agg(F.min("doc").alias("class")), "classes")
     single = linkable.join(classes.select(F.col("class").alias("doc")), "doc", "left_semi").dropDuplicates(["doc"])
-    single = written(single.select("doc", "signature", "bands"), "single")
-    near = written(graph.components(_neighbours(single, percent / 100 - MARGIN)), "neighbourhoods")
-    placed = written(_placed(near.withColumnRenamed("node", "doc").join(single.drop("bands"), "doc")), "places")
+    single = written(single.select("doc", "n_shingles", "signature", "bands"), "single")
+    near = written(graph.components(_neighbours(single, percent)), "neighbourhoods")
+    placed = written(_placed(near.withColumnRenamed("node", "doc").join(single.drop("bands", "n_shingles"), "doc")), "places")
     links = graph.components(_links(_with_sets(rows.join(placed, "doc"), width), near.count(), percent))
     found = classes.join(links, classes["class"] == links["node"], "left").select(
         *same, F.coalesce("component", "class").alias("component_id")
@@ -136,15 +137,39 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
-def _neighbours(single: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) of each bucket's members to two of them, where at least ``least`` of the signature agrees."""
+def _neighbours(single: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all members of a bucket whose signatures may reach the threshold.
+
+    Signatures that differ in few places from a drawn member's cannot be similar to one
+    that is far from it. Only members without such closeness have pairs left to compare.
+    """
+    spark = single.sparkSession
+    folder = workspace.new_run_dir(spark, "neighbours")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    least = percent / 100 - MARGIN
+    close = 1 + least - fewest_matches(HASHES, percent) / HASHES
     entries = single.select("doc", F.explode("bands").alias("bucket"))
     drawn = F.struct(F.xxhash64("doc", "bucket").alias("draw"), "doc")
-    ends = entries.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low != high")
-    pairs = entries.join(ends, "bucket").select(F.col("doc").alias("a"), F.explode(F.array("low.doc", "high.doc")).alias("b"))
+    ends = entries.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"), F.count(F.lit(1)).alias("n"))
+    ends = written(ends.where("low != high").selectExpr("bucket", "low.doc AS low", "high.doc AS high", "n"), "drawn")
+    pairs = entries.join(ends, "bucket").select(F.col("doc").alias("a"), F.explode(F.array("low", "high")).alias("b"))
     pairs = pairs.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
     signature = {c: single.select(F.col("doc").alias(c), F.col("signature").alias(f"of_{c}")) for c in "ab"}
-    return pairs.join(signature["a"], "a").join(signature["b"], "b").where(_agreement("of_a", "of_b") >= least).select("a", "b")
+    pairs = pairs.join(signature["a"], "a").join(signature["b"], "b").select("a", "b", _agreement("of_a", "of_b").alias("agreement"))
+    pairs = written(pairs.where(F.col("agreement") >= least), "pairs")
+
+    left = entries.join(ends.where("n > 3"), "bucket").where("doc != low AND doc != high")
+    settled = pairs.where(F.col("agreement") >= close).select("a", "b")
+    for end in ("low", "high"):
+        met = (F.greatest("doc", end) == F.col("a")) & (F.least("doc", end) == F.col("b"))
+        left = left.join(settled, met, "left_anti")
+    left = written(_placed(left.select("doc", F.col("bucket").alias("component"))).where("size > 1"), "left")
+    members = left.join(single.drop("bands"), "doc")
+    return pairs.select("a", "b").union(_links(members, left.count(), percent))
 
 
 def _placed(members: DataFrame) -> DataFrame:
@@ -168,13 +193,15 @@ def _dealt(members: DataFrame, n: int) -> DataFrame:
 
 
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
-    """Confirmed links (``a``, ``b``) that connect all similar members of each neighbourhood."""
+    """Links (``a``, ``b``) that connect all similar members of each neighbourhood.
+
+    They are confirmed on ``shingles`` where the members have them, and otherwise rest on signatures.
+    """
 
     def verified(rows: pd.DataFrame) -> pd.DataFrame:
         found = [link for _, pair in rows.groupby("pair") for link in _connect(pair, percent)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    members = members.select("component", "size", "doc", "shingles", "signature")
     return _dealt(members, n).groupBy("task").applyInPandas(verified, "a long, b long")
 
 
@@ -198,7 +225,8 @@ def _connect(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
     docs, own = rows["doc"].to_numpy(), rows["own"].to_numpy()
     inner = bool(rows["inner"].iloc[0])
     signatures = np.frombuffer(b"".join(rows["signature"]), "<u2").reshape(-1, HASHES)
-    sizes = rows["shingles"].map(len).to_numpy()
+    confirm = "shingles" in rows
+    sizes = rows["shingles"].map(len).to_numpy() if confirm else rows["n_shingles"].to_numpy()
     sets: dict[int, set] = {}
     part = np.arange(len(docs))
 
@@ -217,7 +245,7 @@ def _connect(rows: pd.DataFrame, percent: int) -> Iterator[tuple[int, int]]:
             near, matches, seen = near[alive], matches[alive], n
         for j in near[np.argsort(-matches, kind="stable")]:
             if part[j] != part[i]:
-                common = len(shingles(i) & shingles(j))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                common = len(shingles(i) & shingles(j)) if confirm else 0
+                if not confirm or 100 * common >= percent * (sizes[i] + sizes[j] - common):
                     part[part == part[j]] = part[i]
                     yield int(docs[i]), int(docs[j])
