@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wattline.llm import packing, token_store, tokens
 
@@ -31,6 +32,14 @@ def test_cached_words_give_the_ids_of_the_whole_text(encoder, documents):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == _expected(encoder, text)
 
 
+def test_added_tokens_keep_their_own_ids(encoder):
+    fresh = Tokenizer.from_file(tokens.default_tokenizer())
+    for text in ["a <|endoftext|> b", "a<|endoftext|>\n\nb  c", "<|endoftext|>", "a <|endoftext| > b"]:
+        ids = fresh.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == ids
+        assert (fresh.token_to_id("<|endoftext|>") in ids) == ("<|endoftext|>" in text)
+
+
 def test_ranks_round_trip():
     for values in ([], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], range(1001)):
         ranks = np.array(values, "<u4")

@@ -4,7 +4,8 @@ A byte-level tokenizer never joins characters across a single space between two
 words, so a text's ids are those of its words, one after another. Most words of
 a text have occurred before: their ids come from a bounded cache, and only new
 words go through the tokenizer. Texts with other white space are cut at the
-single spaces they have; tokenizers of other kinds get the whole text.
+single spaces they have. Texts that hold one of the tokenizer's added tokens, and
+those for tokenizers of other kinds, are encoded as a whole.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ class TextEncoder:
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         layout = json.loads(self.tokenizer.to_str())
         before = layout.get("pre_tokenizer") or {}
         self.by_word = (
@@ -78,7 +79,7 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for a missing text."""
         if not text:
             return b""
-        if not self.by_word:
+        if not self.by_word or any(token in text for token in self.added):
             return self._whole(text)
         try:
             return self.line_feed.join(map(self._line, text.split("\n")))
