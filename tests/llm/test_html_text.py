@@ -27,6 +27,22 @@ def test_pages_without_an_article():
     assert html_text.main_text(page) == f"Old bridge to go {PROSE} {PROSE}"
 
 
+def test_articles_in_wrappers_that_look_like_side_regions():
+    article = f"<article><p>{PROSE}</p><div class=related><article>Other news</article></div></article>"
+    for wrapper in ('body class="single has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar-left"', "form id=page"):
+        name = wrapper.split()[0]
+        assert html_text.main_text(f"<{wrapper}><nav>Home</nav>{article}<div class=footer>{PROSE}</div></{name}>") == PROSE
+    assert html_text.main_text(f"<div class=no-sidebar><p>{PROSE}</p><p>{PROSE}</p></div>") == f"{PROSE} {PROSE}"
+    teaser = f"<section id=comments><article>{PROSE * 5}</article></section>"
+    assert html_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{teaser}") == f"{PROSE} {PROSE}"
+
+
+def test_head_without_an_end_tag():
+    head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>no</p>'</script><link rel=x>"
+    assert html_text.main_text(f"{head}<body><article>{PROSE}</article>") == PROSE
+    assert html_text.main_text(f"{head}<article>{PROSE}</article>") == PROSE
+
+
 def test_odd_pages(make_docs):
     assert [html_text.main_text(x) for x in (None, "", "<br>", "<p>", "<!-- <article>x", "<script>x")] == [""] * 6
     assert html_text.main_text("<article>a < b <3</article") == "a < b <3"

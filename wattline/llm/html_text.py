@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose content is never shown as text.
-HIDDEN = "script style noscript template svg head iframe object textarea select".split()
+#: Elements whose content is never shown as text. A head holds no other text, and its end tag may be missing.
+HIDDEN = "script style noscript template svg title iframe object textarea select".split()
 #: Elements that stay inside a block of text.
 INLINE = "a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
 #: Regions by element; the others inherit the region around them.
@@ -32,6 +32,12 @@ ASIDE_WORDS = re.compile(
     r"newsletter|notice|pager|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words among them for regions that hold articles of their own, which are never the page's.
+OTHERS_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+#: The region of everything in there, and in elements made for what stands beside.
+BESIDE = -(1 << 30)
+#: Names that only say whether a page has a side region.
+_MENTIONS = re.compile(r"(?<![\w-])(?:(?:has|no|with|without)[_-][\w-]+|[\w-]+[_-](?:open|closed)(?![\w-]))", re.IGNORECASE)
 _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -51,7 +57,7 @@ LABELLED = [
 
 @dataclass
 class Block:
-    """One block of text, with its words inside links and its region."""
+    """One block of text, with its words inside links and its region (see :func:`_region`)."""
 
     text: str
     words: int
@@ -92,11 +98,21 @@ def blocks(page: str) -> Iterator[Block]:
 
 
 def _region(name: str, attributes: str, around: int) -> int:
-    """1 in the main text, -1 beside it, 0 where the page does not say. What stands beside keeps all that it holds."""
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
-    if around < 0 or name in ASIDE or names and ASIDE_WORDS.search(names):
-        return -1
-    return 1 if name in MAIN else around
+    """1 in the main text, negative beside it, 0 where the page does not say.
+
+    What stands beside keeps all that it holds. Only a form, or a wrapper with the name of
+    a side region, may hold the whole page: an article in there is numbered 2, one in such
+    a wrapper inside that article 3, and so on. The wrappers are numbered -1, -2.
+    """
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes and name not in ("html", "body") else ""
+    names = _MENTIONS.sub(" ", names) if names else ""
+    if around == BESIDE or name in ASIDE and name != "form" or names and OTHERS_WORDS.search(names):
+        return BESIDE
+    if name == "form" or names and ASIDE_WORDS.search(names):
+        return -max(abs(around), 1)
+    if name in MAIN:
+        return 1 - around if around < 0 else max(around, 1)
+    return around
 
 
 def features(found: list[Block]) -> np.ndarray:
@@ -142,15 +158,28 @@ def block_tree() -> tuple | int:
 def main_text(page: str | None) -> str:
     """The main text of one page, blocks joined by a space; empty for a missing page or one without main text.
 
-    Once a page marks an article, text outside the marked regions is not main text.
+    Once a page marks an article, text outside the marked regions is not main text. An
+    article inside a side region counts only if the page has none outside, and if it is
+    longer than the main text that the page has without it.
     """
     found = list(blocks(page or ""))
     if not found:
         return ""
-    if any(b.region > 0 for b in found):
-        found = [Block(b.text, b.words, b.linked, b.region or -1) for b in found]
-    keep = classify(block_tree(), features(found))
-    return " ".join(b.text for b, k in zip(found, keep) if k)
+    outermost = min((b.region for b in found if b.region > 0), default=0)
+    kept = _kept(found, 1 if outermost == 1 else 0)
+    if outermost > 1:
+        kept = max(kept, _kept(found, outermost), key=lambda part: sum(b.words for b in part))
+    return " ".join(b.text for b in kept)
+
+
+def _kept(found: list[Block], main: int) -> list[Block]:
+    """The blocks of main text, if the regions numbered ``main`` hold it; with 0, if the page marks none."""
+    if main:
+        regions = [1 if b.region == main else -1 for b in found]
+    else:
+        regions = [-1 if b.region else 0 for b in found]
+    placed = [Block(b.text, b.words, b.linked, region) for b, region in zip(found, regions)]
+    return [b for b, k in zip(placed, classify(block_tree(), features(placed))) if k]
 
 
 def extract(page: Column) -> Column:
