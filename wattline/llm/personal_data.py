@@ -5,7 +5,7 @@ removed address can still be given away by the words around it, so the corpus is
 asked how strongly each word near a value points to that value: the information
 that the word gives about the value, as a share of the value's own information
 content. Words above a disclosure threshold are marked as well, in the texts that
-hold the value.
+hold the value. All counts are of different texts, so copies of a text change nothing.
 
 Everything is built from Spark SQL functions. Positions count code points, and ends
 are exclusive.
@@ -96,7 +96,7 @@ def find(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
     base = _matches(texts, PATTERNS).where(_valid(F.col("kind"), F.col("value")))
     base.write.parquet(f"{folder}/patterns")
     base = spark.read.parquet(f"{folder}/patterns")
-    return known, base.unionByName(_disclosing(docs.select(F.col(text).alias("text")), texts, base))
+    return known, base.unionByName(_disclosing(known.select("text_id", F.col(text).alias("text")), texts, base))
 
 
 def _disclosing(corpus: DataFrame, texts: DataFrame, base: DataFrame) -> DataFrame:
@@ -104,13 +104,18 @@ def _disclosing(corpus: DataFrame, texts: DataFrame, base: DataFrame) -> DataFra
     held = base.join(texts, "id")
     before = F.substring("text", F.greatest(F.col("start") + 1 - NEARBY, F.lit(1)).cast("int"), F.least(F.col("start"), F.lit(NEARBY)).cast("int"))
     after = F.substring("text", (F.col("end") + 1).cast("int"), F.lit(NEARBY))
-    around = held.select("kind", "value", F.concat(before, F.lit(" "), after).alias("around")).distinct()
-    values = around.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n_value")).where(F.col("n_value") >= SUPPORT)
-    words = around.select("kind", "value", F.explode(F.array_distinct(_words("around"))).alias("word"))
-    together = words.groupBy("kind", "value", "word").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= SUPPORT)
-    seen = corpus.select(F.explode(F.transform(F.array_distinct(_words("text")), lambda w: F.xxhash64(w))).alias("hash"))
+    around = held.select("kind", "value", "id", F.concat(before, F.lit(" "), after).alias("around"))
+    around = around.withColumn("setting", F.xxhash64("around"))
+    settings = F.count_distinct("setting").alias("settings")
+    values = around.groupBy("kind", "value").agg(F.count_distinct("id").alias("n_value"), settings)
+    values = values.where(F.col("settings") >= SUPPORT).drop("settings")
+    words = around.select("kind", "value", "id", "setting", F.explode(F.array_distinct(_words("around"))).alias("word"))
+    together = words.groupBy("kind", "value", "word").agg(F.count_distinct("id").alias("n_both"), settings)
+    together = together.where(F.col("settings") >= SUPPORT).drop("settings")
+    different = corpus.groupBy("text_id").agg(F.first("text").alias("text"))
+    seen = different.select(F.explode(F.transform(F.array_distinct(_words("text")), lambda w: F.xxhash64(w))).alias("hash"))
     seen = seen.groupBy("hash").agg(F.count(F.lit(1)).alias("n_word"))
-    total = F.lit(float(max(corpus.count(), 2)))
+    total = F.lit(float(max(corpus.select("text_id").distinct().count(), 2)))
     own = F.log(F.greatest(total / F.col("n_value"), F.lit(1.0001)))
     given = F.log(total * F.col("n_both") / (F.col("n_word") * F.col("n_value")))
     telling = together.join(values, ["kind", "value"]).join(seen, F.xxhash64("word") == F.col("hash")).where(given >= DISCLOSURE * own)
