@@ -28,6 +28,20 @@ def test_shifted_passages_go_and_first_copies_stay(make_docs):
         assert len([x for x in left if x in passage]) <= 16
 
 
+def test_short_passages_go_with_all_their_lines(make_docs):
+    draw, rows, left = random.Random(4), [], {}
+    for i in range(0, 60, 2):
+        passage, own = _lines(draw, 2 + i % 5, 27), _lines(draw, 4, 27)
+        rows += [(i, "\n".join([own[0], *passage, own[1]])), (i + 1, "\n\n".join([own[2], *passage, own[3]]))]
+        left |= {i: rows[-2][1], i + 1: f"{own[2]}\n\n{own[3]}"}
+    assert _texts(line_dedup.remove_repeats(make_docs(rows))) == left
+
+
+def test_the_first_copy_stays_where_copies_overlap(make_docs):
+    found = line_dedup.remove_repeats(make_docs([(1, "\n".join(["a b"] * 100))])).collect()
+    assert [(r["text"], r["removed_chunks"]) for r in found] == [("\n".join(["a b"] * 25), 75)]
+
+
 def test_texts_without_repeats_are_unchanged(make_docs):
     odd = ["", "\n", "\n\n a \n", "one line", "x\x01y\r\nz", "tail\n", "é " * 30_000, None]
     rows = [(i, t) for i, t in enumerate(odd)] + [(None, "no key\n" * 30), (50, "Licence A of this work.\nown 1"), (51, "Licence A of this work.\nown 2")]
