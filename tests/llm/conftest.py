@@ -25,3 +25,13 @@ def make_docs(spark):
 def documents(spark, data_root):
     """The documents of the smallest scale folder."""
     return spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hands Python workers ten rows at a time, so that small tables take many batches."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 10)
+    yield
+    spark.conf.set(setting, before)

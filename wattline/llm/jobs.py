@@ -18,7 +18,10 @@ from wattline.llm import (
     near_duplicates,
     packing,
     personal_data,
+    phrases,
     pieces,
+    resampling,
+    substrings,
     token_store,
     tokens,
     vector_search,
@@ -92,3 +95,19 @@ def encode_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = docs.select("doc_id", pieces.encode_checked(F.col("text"), pieces.default_model()).alias("found"))
     n_pieces = (F.length("found.ids") / 4).cast("long")
     return found.select("doc_id", n_pieces.alias("n_pieces"), F.crc32("found.ids").alias("ids_crc32"), "found.restored")
+
+
+def remove_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every run of 13 words that an earlier document has too: words before, words removed, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words are distributed like the benchmark's."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
