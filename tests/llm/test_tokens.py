@@ -117,5 +117,6 @@ def _check_plan(sizes, capacity, most):
 def test_plans_are_close_to_the_fewest_sequences():
     _check_plan({6: 300, 4: 300}, 10, 300)
     _check_plan({51: 100, 27: 100, 26: 100, 23: 200}, 100, 152)
+    _check_plan({51: 1000, 27: 1000, 26: 1000, 23: 2000}, 100, 1500)
     _check_plan({2048: 5, 1: 3}, 2048, 6)
     _check_plan({s: 40 for s in range(300, 1400)}, 2048, 1.02 * sum(40 * s for s in range(300, 1400)) / 2048)

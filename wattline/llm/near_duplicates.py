@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wattline.llm import graph, words
+from wattline.llm.batches import small_batches
 from wattline.sources import workspace
 
 ROWS, BANDS = 5, 25
@@ -64,7 +65,8 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_i
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = docs.select(F.col(key).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    signed = written(_with_sets(rows, width).mapInArrow(_sign, _SIGNED), "signed")
+    with small_batches(spark):
+        signed = written(_with_sets(rows, width).mapInArrow(_sign, _SIGNED), "signed")
     same = ["set_a", "set_b"]
     linkable = signed.where("n_shingles > 0 AND doc IS NOT NULL")
     classes = written(linkable.groupBy(*same).agg(F.min("doc").alias("class")), "classes")

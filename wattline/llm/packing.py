@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattline.llm import tokens
+from wattline.llm.batches import small_batches
 from wattline.sources import workspace
 
 SEQUENCE_TOKENS = 2048
-#: Pieces up to this share of a sequence are short, and fill room that is left.
-SHORT = 1 / 3
-GROUPS = 256
+#: Plans to choose from: the share of a sequence up to which pieces are short and fill room
+#: that is left, and how many groups the long ones form.
+PLANS = ((1 / 3, 256), (1 / 5, 64))
 #: Pieces of one length are numbered in so many parts, so that a common length is shared out.
 PARTS = 64
 
@@ -74,7 +75,8 @@ def pack(pieces: DataFrame, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS
     """
     spark = pieces.sparkSession
     folder = workspace.new_run_dir(spark, "packing")
-    pieces.withColumn("part", F.pmod(F.xxhash64(key, "piece"), F.lit(PARTS)).cast("int")).write.parquet(folder)
+    with small_batches(spark):
+        pieces.withColumn("part", F.pmod(F.xxhash64(key, "piece"), F.lit(PARTS)).cast("int")).write.parquet(folder)
     pieces = spark.read.parquet(folder)
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     sizes = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -148,15 +150,19 @@ class _Sequences:
                 self.keep((run[0] + full, run[1] - full), room)
 
 
-def plan_places(sizes: dict[int, int], capacity: int, groups: int = GROUPS) -> list[tuple[int, ...]]:
-    """Places for ``sizes[length]`` pieces of each length.
+def plan_places(sizes: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
+    """Places for ``sizes[length]`` pieces of each length, by the plan with the fewest sequences.
 
     Each tuple gives the pieces of one length, numbered ``first`` to ``last``
     (exclusive), their sequences from ``sequence`` on with ``each`` of them in
     every one, and the place of the first in its sequence.
     """
+    return min((_plan(sizes, capacity, *plan) for plan in PLANS), key=lambda state: state.used).places
+
+
+def _plan(sizes: dict[int, int], capacity: int, short: float, groups: int) -> _Sequences:
     state = _Sequences(capacity, sizes)
-    long = sorted((s for s in sizes if s > capacity * SHORT), reverse=True)
+    long = sorted((s for s in sizes if s > capacity * short), reverse=True)
     supply, rounded, wanted = _grouped({s: sizes[s] for s in long}, groups)
     if long:
         for configuration, times in _configurations(rounded, wanted, capacity):
@@ -166,21 +172,27 @@ def plan_places(sizes: dict[int, int], capacity: int, groups: int = GROUPS) -> l
             for first, n, room in runs:
                 state.keep((first, n), room)
     state.best_fit(list(sizes))
-    return state.places
+    return state
 
 
 def _grouped(sizes: dict[int, int], groups: int) -> tuple[list[list[list[int]]], np.ndarray, np.ndarray]:
-    """Groups of equally many pieces, longest first: their [length, count] runs, longest length, and size."""
-    each = max(1, -(-sum(sizes.values()) // groups))
-    supply, room = [], 0
-    for size, n in sizes.items():
-        while n:
-            if not room:
-                supply.append([])
-                room = each
-            now = min(n, room)
-            supply[-1].append([size, now])
-            n, room = n - now, room - now
+    """Groups of equally many pieces, longest first: their [length, count] runs, longest length, and size.
+
+    Few different lengths are a group each, so that none is rounded up.
+    """
+    if len(sizes) <= groups:
+        supply = [[[size, n]] for size, n in sizes.items()]
+    else:
+        each = max(1, -(-sum(sizes.values()) // groups))
+        supply, room = [], 0
+        for size, n in sizes.items():
+            while n:
+                if not room:
+                    supply.append([])
+                    room = each
+                now = min(n, room)
+                supply[-1].append([size, now])
+                n, room = n - now, room - now
     return supply, np.array([g[0][0] for g in supply]), np.array([sum(n for _, n in g) for g in supply])
 
 

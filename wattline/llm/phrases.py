@@ -1,7 +1,7 @@
 """Phrases whose words belong together, counted in a trie of hash containers.
 
 Each task counts its phrases in a ``HatTrie``. When the trie is full, whole subtrees
-leave it as sorted runs, and Spark merges the runs of each prefix in one partition.
+leave it as sorted runs, and the runs of each partition of prefixes are merged together.
 
 Phrases are counted one length after another, because a phrase can only be frequent if
 its parts are. Tasks know the frequent parts from a bit field of fixed size. If it fills
@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ from wattline.sources import workspace
 FULL = 1_000_000
 #: Characters counted at a time; a longer text stays whole.
 CHUNK_CHARS = 4_000_000
+#: Characters of input for each partition of prefixes.
+PARTITION_CHARS = 8_000_000
 #: Size of the bit field of frequent parts: 8 MB.
 BITS = 1 << 26
 _SPREAD = 1_000_003
+_END = bytes(4)
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _TABLE = bytes.maketrans(_PIECE_ENDS.encode(), b"." * len(_PIECE_ENDS))
 
@@ -92,7 +97,7 @@ class _Words(dict):
 
     def __init__(self, group: str):
         super().__init__({b".": 0})
-        self.group, self.words, self.hashes = f"{group}\t".encode(), [b"."], [0]
+        self.group, self.words, self.hashes = f"{group}\t".encode(), [b"\n"], [0]
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.words)
@@ -134,16 +139,16 @@ def collocations(
 
     def counted(lengths: range, parts: np.ndarray | None) -> DataFrame:
         path = f"{folder}/{lengths[0]}"
-        _counted(rows, lengths, parts, full).write.parquet(path)
+        _counted(rows, lengths, parts, least, full).write.parquet(path)
         return spark.read.parquet(path)
 
     words = counted(range(1, 2), None)
-    totals = words.groupBy("group").agg(F.sum("a").alias("n"))
-    frequent = words.where(F.col("a") >= least)
-    pairs = counted(range(2, 3), _bit_field(frequent)).where(F.col("a") >= least)
+    totals = words.where("phrase IS NULL").groupBy("group").agg(F.sum("a").alias("n"))
+    frequent = words.where("phrase IS NOT NULL")
+    pairs = counted(range(2, 3), _bit_field(frequent))
     found = frequent.union(pairs)
     if longest > 2:
-        found = found.union(counted(range(3, longest + 1), _bit_field(pairs)).where(F.col("a") >= least))
+        found = found.union(counted(range(3, longest + 1), _bit_field(pairs)))
     found.withColumn("words", F.split("phrase", " ")).write.parquet(f"{folder}/frequent")
     found = spark.read.parquet(f"{folder}/frequent")
 
@@ -193,8 +198,12 @@ def _known(field: np.ndarray, place: np.ndarray) -> np.ndarray:
     return (field[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _counted(rows: DataFrame, lengths: range, parts: np.ndarray | None, full: int) -> DataFrame:
-    """``group``, ``phrase`` and its occurrences ``a``, for phrases that may be frequent by their ``parts``."""
+def _counted(rows: DataFrame, lengths: range, parts: np.ndarray | None, least: int, full: int) -> DataFrame:
+    """``group``, ``phrase`` and its occurrences ``a``, for phrases that occur ``least`` times.
+
+    Single words come with the number of all words, as the phrase NULL, in parts to be added up.
+    """
+    partitions = (rows.agg(F.sum(F.char_length("text"))).first()[0] or 0) // PARTITION_CHARS + 1
 
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tries: dict[str, tuple[HatTrie, _Words]] = {}
@@ -204,48 +213,60 @@ def _counted(rows: DataFrame, lengths: range, parts: np.ndarray | None, full: in
                 trie, words = tries.setdefault(name, (HatTrie(), _Words(name)))
                 _count(trie, words, some["text"], lengths, parts)
                 if sum(t.size for t, _ in tries.values()) > full:
-                    yield from _spilled(name, trie, words, full // 2)
+                    yield _spilled(name, trie, words, partitions, full // 2)
                 if sum(t.size for t, _ in tries.values()) > full or len(words) > 2 * full:
                     for other in [*tries]:
-                        yield from _spilled(other, *tries.pop(other))
+                        yield _spilled(other, *tries.pop(other), partitions)
         for name, (trie, words) in tries.items():
-            yield from _spilled(name, trie, words)
-
-    counts = rows.mapInPandas(runs, "group string, prefix string, phrase string, a long")
-    merged = counts.repartition("group", "prefix").groupBy("group", "prefix", "phrase").agg(F.sum("a").alias("a"))
-    return merged.select("group", "phrase", "a")
-
-
-def _spilled(name: str, trie: HatTrie, words: _Words, keep: int = 0) -> Iterator[pd.DataFrame]:
-    """Sorted runs of whole subtrees, joined to frames of some size."""
-    rows: list[tuple] = []
-    for run in trie.spill(keep):
-        for phrase, n in run:
-            found = [words.words[i] for i in np.frombuffer(phrase, ">u4").tolist()]
-            rows.append((name, b" ".join(found[:2]).decode(), b" ".join(found).decode(), n))
-        if len(rows) > 50_000:
-            yield pd.DataFrame(rows, columns=["group", "prefix", "phrase", "a"])
-            rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=["group", "prefix", "phrase", "a"])
+            yield _spilled(name, trie, words, partitions)
+
+    def merged(runs: pd.DataFrame) -> pd.DataFrame:
+        lines = b"\n".join(map(zstandard.decompress, runs["phrases"])).split(b"\n")
+        counts = np.frombuffer(b"".join(map(zstandard.decompress, runs["counts"])), np.int64)
+        number, phrases = pd.factorize(np.array(lines, dtype=object))
+        total = np.zeros(len(phrases), np.int64)
+        np.add.at(total, number, counts)
+        often = np.flatnonzero(total >= least)
+        found = [(phrases[i].decode(), total[i]) for i in often.tolist()] + [(None, total.sum())] * (lengths[0] == 1)
+        return pd.DataFrame(found, columns=["phrase", "a"]).assign(group=runs["group"].iloc[0])
+
+    sent = rows.mapInPandas(runs, "group string, partition long, phrases binary, counts binary")
+    return sent.groupBy("group", "partition").applyInPandas(merged, "group string, phrase string, a long")
+
+
+def _spilled(name: str, trie: HatTrie, words: _Words, partitions: int, keep: int = 0) -> pd.DataFrame:
+    """Sorted runs of whole subtrees for the partitions of their prefixes, the first two words."""
+    phrases, counts = zip(*chain.from_iterable(trie.spill(keep))) if trie.size > keep else ((), ())
+    prefixes = np.frombuffer(b"".join([p[:8].ljust(8, b"\0") for p in phrases]), ">u4").reshape(-1, 2)
+    hashes = np.array(words.hashes)[prefixes]
+    partition = (hashes[:, 0] * _SPREAD + hashes[:, 1]) % partitions
+    order = np.argsort(partition, kind="stable")
+    counts, rows = np.array(counts, np.int64)[order], []
+    for at in np.split(np.arange(len(order)), np.flatnonzero(np.diff(partition[order])) + 1):
+        if len(at):
+            numbers = np.frombuffer(_END.join([phrases[i] for i in order[at].tolist()]), ">u4").tolist()
+            text = b" ".join(map(words.words.__getitem__, numbers)).replace(b" \n ", b"\n")
+            packed = zstandard.compress(text), zstandard.compress(counts[at].tobytes())
+            rows.append((name, int(partition[order[at[0]]]), *packed))
+    return pd.DataFrame(rows, columns=["group", "partition", "phrases", "counts"])
 
 
 def _count(trie: HatTrie, words: _Words, texts: Iterable[str], lengths: range, parts: np.ndarray | None) -> None:
     numbers = words.numbers(texts)
-    hashes, bits = np.array(words.hashes)[numbers], 64 * len(parts) if parts is not None else 0
+    if lengths[0] == 1:
+        counts = np.bincount(numbers)
+        counts[0] = 0
+        trie.add((i.to_bytes(4, "big"), int(counts[i])) for i in np.flatnonzero(counts).tolist())
+        return
+    hashes, bits = np.array(words.hashes)[numbers], 64 * len(parts)
+    if lengths[0] == 2:
+        known = _known(parts, hashes % bits) & (numbers > 0)
+        good = known[:-1] & known[1:]
+    else:
+        good = _known(parts, (hashes[:-1] % bits * _SPREAD + hashes[1:]) % bits) & (numbers[:-1] > 0) & (numbers[1:] > 0)
     for length in lengths:
         n = max(0, len(numbers) - length + 1)
-        good = np.ones(n, bool)
-        for i in range(length):
-            good &= numbers[i : i + n] > 0
-        if length == 2:
-            known = _known(parts, hashes % bits)
-            good &= known[:n] & known[1 : n + 1]
-        elif length > 2:
-            known = _known(parts, (hashes[:-1] % bits * _SPREAD + hashes[1:]) % bits)
-            for i in range(length - 1):
-                good &= known[i : i + n]
-        at = np.flatnonzero(good)
+        at = np.flatnonzero(np.logical_and.reduce([good[i : i + n] for i in range(length - 1)]))
         joined = np.stack([numbers[at + i] for i in range(length)], axis=1).astype(">u4").tobytes()
         step = 4 * length
         trie.add(Counter([joined[i : i + step] for i in range(0, len(joined), step)]).items())
