@@ -12,8 +12,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.functions.messages import raw_number_text
 from wattline.operators import refine
+from wattline.plans import refine_jobs
 
 BASE = {
     "timestamp": "2024-01-01 00:00:00.000001", "user_id": 1000, "event_type": "emissions_log", "related_id": 100,
@@ -169,4 +169,40 @@ def test_fields_keep_their_types_and_places(spark):
         (None, None, "X", 2001, None, True),
     ]
     assert found[1]["event_type"] == "t" and found[3]["population"] == 1000.0
-    assert spark.createDataFrame([(t,) for t in texts], "t string").select(raw_number_text(F.col("t"), "year")).collect()[3][0] is None
+
+
+def test_only_text_and_numbers_are_keys(spark, ansi):
+    """Made-up payload keys of every JSON type."""
+    countries = ['true', '{"a": 1}', '["x"]', "null", "NaN", '"NaN"', '""', "0", "12.5", '"a\\u00f8"']
+    years = ["10000000.0", "1995.9", "-0.5", '"1995.4"', '"2e3"', "true", "[1]", "NaN", "99999999999", "1995"]
+    texts = ['{"data": {"country": %s, "year": %s}}' % pair for pair in zip(countries, years)]
+    found = refine.parse_records(_frame(spark, texts)).orderBy("msg_offset").collect()
+    assert [r["country"] for r in found] == [None, None, None, None, None, "NaN", "", "0", "12.5", "a\u00f8"]
+    assert [r["year"] for r in found] == [10_000_000, 1995, 0, 1995, None, None, None, None, None, 1995]
+
+
+def _written(spark, texts, scratch, job):
+    _frame(spark, texts).write.parquet(f"{scratch}/energy_messages.parquet")
+    return job(spark, scratch).orderBy("msg_offset").collect()
+
+
+def test_envelopes_with_mistyped_fields_and_quoted_nan(spark, ansi, scratch):
+    """Made-up envelopes: text fields that hold numbers or lists, and NaN as a token and as text."""
+    texts = [
+        '{"timestamp": ["x"], "event_type": 5, "data": {"a": "NaN", "b": NaN, "c": "x: NaN,", "d": [NaN]}}',
+        '{"timestamp": "t", "event_type": NaN, "data": "NaN"}',
+    ]
+    a, b = _written(spark, texts, scratch, refine_jobs.envelope_parse)
+    assert (a["event_timestamp"], a["event_type"], b["event_timestamp"], b["event_type"]) == (None, None, "t", None)
+    assert a["data_json"] == '{"a":"NaN","b":NaN,"c":"x: NaN,","d":[NaN]}'
+
+
+def test_numbers_keep_their_text_beside_braces(spark, ansi, scratch):
+    """Made-up payloads with braces in text, nested objects, and numbers in several notations."""
+    texts = [
+        '{"year": 1, "data": {"country": "a}{\\"1", "x": {"gdp": 2}, "gdp": 7086998387.0, "population": -1.50e+3, "year": "2e3"}}',
+        '{"data": {"gdp": NaN, "population": "NaN", "year": null}}',
+    ]
+    a, b = _written(spark, texts, scratch, refine_jobs.payload_fields)
+    assert (a["country"], a["gdp"], a["population"], a["year"]) == ('a}{"1', "7086998387.0", "-1.50e+3", "2e3")
+    assert (b["gdp"], b["population"], b["year"]) == (None, "NaN", None)

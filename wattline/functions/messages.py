@@ -34,31 +34,48 @@ MEASURES = PAYLOAD_FIELDS[2:]
 # The seven measures zero-filled in silver; energy_per_gdp is left missing.
 FILLED_MEASURES = tuple(m for m in MEASURES if m != "energy_per_gdp")
 
-# Payload leaves are read as text and typed afterwards, so that numbers in
-# quotes, "1995.0" years and bare NaN tokens are all handled by one rule.
-PAYLOAD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
+# Payload leaves are typed after parsing, so that numbers in quotes and bare NaN
+# tokens are handled by one rule. The keys keep their JSON type: only text and
+# numbers count as a country or a year.
+_KEYS = PAYLOAD_FIELDS[:2]
+PAYLOAD_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType() if f in _KEYS else T.StringType()) for f in PAYLOAD_FIELDS]
+)
+
+# The payload with every leaf as text.
+PAYLOAD_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
 
 # Name of the field that receives the text of a value that is not a JSON object.
 CORRUPT = "_corrupt_record"
 
 # The envelope as the refine job reads it. A value that is not a JSON object
 # (junk, empty, truncated) fills the corrupt-record field, and so does one whose
-# ``data`` is text or a list. Ids keep their JSON type, which tells 12 from "12".
+# ``data`` is text or a list. Fields keep their JSON type, which tells 12 from "12".
 ENVELOPE_SCHEMA = T.StructType(
     [
-        T.StructField("timestamp", T.StringType()),
+        T.StructField("timestamp", T.VariantType()),
         T.StructField("user_id", T.VariantType()),
-        T.StructField("event_type", T.StringType()),
+        T.StructField("event_type", T.VariantType()),
         T.StructField("related_id", T.VariantType()),
         T.StructField("data", PAYLOAD_SCHEMA),
         T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
-# The same envelope with ``data`` kept as JSON text.
-ENVELOPE_TEXT_SCHEMA = T.StructType(
-    [f if f.name != "data" else T.StructField("data", T.StringType()) for f in ENVELOPE_SCHEMA.fields]
-)
+
+def _with_data(kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("data", kind) if f.name == "data" else f for f in ENVELOPE_SCHEMA.fields])
+
+
+# The same envelope with ``data`` kept as JSON text, and with its leaves as text.
+ENVELOPE_TEXT_SCHEMA = _with_data(T.StringType())
+ENVELOPE_LEAVES_SCHEMA = _with_data(PAYLOAD_TEXT_SCHEMA)
+
+# Put before a token that had no quotes when it is quoted to keep its exact text.
+_BARE = "\ufdd0"
+
+# What stands before a bare token: other characters and whole strings, from the last match on.
+_SKIPPED = r'\G((?:[^"%s]++|"(?:[^"\\]++|\\.)*+"%s)*+)'
 
 # Spark's JSON reader writes a bare NaN token back out as the quoted text "NaN".
 _QUOTED_NAN = '"NaN"'
@@ -87,16 +104,26 @@ def decode_utf8(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_envelope(text: Column | str, data_as_text: bool = False) -> Column:
-    """Parse message text into the envelope struct (all leaves as text).
+def parse_envelope(text: Column | str, schema: T.StructType = ENVELOPE_SCHEMA) -> Column:
+    """Parse message text into the envelope struct.
 
     Use :func:`is_object` on the result to tell a JSON object from junk.
     """
     text = F.col(text) if isinstance(text, str) else text
-    schema = ENVELOPE_TEXT_SCHEMA if data_as_text else ENVELOPE_SCHEMA
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+def quote_nan(text: Column) -> Column:
+    """JSON text with bare NaN tokens quoted and marked, so that they differ from the text "NaN"."""
+    marked = F.regexp_replace(text, _SKIPPED % ("N", "|N(?!aN)") + "NaN", f'$1"{_BARE}NaN"')
+    return F.when(F.contains(text, F.lit("NaN")), marked).otherwise(text)
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with bare NaN tokens and numbers quoted and marked, which keeps numbers as they are written."""
+    return F.regexp_replace(quote_nan(text), _SKIPPED % ("0-9-", "") + r"(-?[0-9][0-9.eE+\-]*+)", f'$1"{_BARE}$2"')
+
+
 def is_object(envelope: Column) -> Column:
     """Whether the parsed text was a JSON object (false for junk, empty or truncated text)."""
     return envelope.isNotNull() & envelope[CORRUPT].isNull()
@@ -107,25 +134,40 @@ def json_int(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
+def json_string(value: Column) -> Column:
+    """A text field: the content of a JSON string; anything else, such as a number or a list, NULL."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~F.startswith(text, F.lit(_BARE)), text)
+
+
+def key_text(value: Column) -> Column:
+    """A payload key: the content of a JSON string or the text of a number; anything else, such as true, NULL."""
+    kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+    number = kind.isin("BIGINT", "DOUBLE") | F.startswith(kind, F.lit("DECIMAL"))
+    return F.when((kind == "STRING") | (number & (text != "NaN")), text)
+
+
+def key_int(value: Column) -> Column:
+    """The integer part of a number, or of decimal text by :func:`lenient_int`."""
+    whole = F.when(F.schema_of_variant(value) == "DOUBLE", F.try_variant_get(value, "$", "decimal(38, 0)"))
+    exact = F.try_variant_get(value, "$", "double")
+    truncated = F.when(whole.isNotNull(), F.when(exact < 0, F.ceil(exact)).otherwise(F.floor(exact)).try_cast("int"))
+    return F.coalesce(truncated, lenient_int(key_text(value)))
+
+
 def payload_text(leaf: Column) -> Column:
     """A payload leaf read as text, with a bare NaN token made missing."""
     return F.when(leaf != F.lit(_QUOTED_NAN), leaf)
 
 
-def data_json(data_text: Column) -> Column:
-    """The envelope's data object as JSON text, bare NaN tokens restored."""
-    return F.regexp_replace(data_text, r':"NaN"([,}])', r":NaN$1")
-
+def written_text(leaf: Column) -> Column:
+    """A payload leaf of text that went through :func:`quote_numbers`: numbers as written, a bare NaN missing."""
+    return F.when(leaf != F.lit(f"{_BARE}NaN"), F.replace(leaf, F.lit(_BARE), F.lit("")))
 
-def raw_number_text(text: Column, field: str) -> Column:
-    """The number token of ``"field": <number>`` inside ``data`` exactly as written, else NULL.
 
-    Spark re-renders parsed numbers (7086998387.0 becomes 7.086998387E9), so the
-    literal text is taken from the message itself.
-    """
-    pattern = r'"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    found = F.regexp_extract(F.regexp_extract(text, r'"data"\s*:\s*(\{[^{}]*\})', 1), pattern, 1)
-    return F.when(found != F.lit(""), found)
+def data_json(data_text: Column) -> Column:
+    """The envelope's data object as JSON text, with the tokens restored that :func:`quote_nan` has marked."""
+    return F.replace(data_text, F.lit(f'"{_BARE}NaN"'), F.lit("NaN"))
 
 
 def lenient_int(text: Column) -> Column:

@@ -24,14 +24,17 @@ from pyspark.sql import functions as F
 
 from wattline.functions.indicators import INDICATORS, indicator_columns, zero_if_missing
 from wattline.functions.messages import (
+    ENVELOPE_TEXT_SCHEMA,
     FILLED_MEASURES,
     MEASURES,
     PAYLOAD_FIELDS,
     decode_utf8,
     is_object,
     json_int,
+    json_string,
+    key_int,
+    key_text,
     lenient_double,
-    lenient_int,
     parse_envelope,
     payload_text,
 )
@@ -75,21 +78,20 @@ def parse_text(decoded: DataFrame, text_col: str = "raw_message") -> DataFrame:
     # above it, so Catalyst cannot inline (and repeat) the parse inside them.
     parsed = decoded.select("*", F.explode(F.array(parse_envelope(text_col))).alias("_env"))
     # Only what failed is parsed again: its envelope stands even if ``data`` is text or a list.
-    again = F.when(~is_object(F.col("_env")), parse_envelope(text_col, data_as_text=True))
+    again = F.when(~is_object(F.col("_env")), parse_envelope(text_col, ENVELOPE_TEXT_SCHEMA))
     parsed = parsed.select("*", F.explode(F.array(again)).alias("_bare"))
     env, bare = F.col("_env"), F.col("_bare")
     whole = is_object(env)
     ok = whole | F.coalesce(is_object(bare), F.lit(False))
-    payload = {f: F.when(whole, payload_text(env["data"][f])) for f in PAYLOAD_FIELDS}
     fields: dict[str, Column] = {
-        "event_timestamp": F.when(whole, env["timestamp"]).otherwise(bare["timestamp"]),
+        "event_timestamp": json_string(F.when(whole, env["timestamp"]).otherwise(bare["timestamp"])),
         "user_id": json_int(F.when(whole, env["user_id"]).otherwise(bare["user_id"])),
-        "event_type": F.when(whole, env["event_type"]).otherwise(bare["event_type"]),
+        "event_type": json_string(F.when(whole, env["event_type"]).otherwise(bare["event_type"])),
         "related_id": json_int(F.when(whole, env["related_id"]).otherwise(bare["related_id"])),
-        "country": payload["country"],
-        "year": lenient_int(payload["year"]),
+        "country": F.when(whole, key_text(env["data"]["country"])),
+        "year": F.when(whole, key_int(env["data"]["year"])),
     }
-    fields.update({m: lenient_double(payload[m]) for m in MEASURES})
+    fields.update({m: F.when(whole, lenient_double(payload_text(env["data"][m]))) for m in MEASURES})
     return parsed.select(
         *keep,
         *[F.when(ok, col).alias(name) for name, col in fields.items()],

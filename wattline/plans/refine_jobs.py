@@ -12,21 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.messages import (
+    ENVELOPE_LEAVES_SCHEMA,
+    ENVELOPE_TEXT_SCHEMA,
     PAYLOAD_FIELDS,
     data_json,
     decode_utf8,
     is_object,
     json_int,
+    json_string,
     parse_envelope,
-    payload_text,
-    raw_number_text,
+    quote_nan,
+    quote_numbers,
+    written_text,
 )
 from wattline.operators import refine
 from wattline.sources import tables, workspace
 from wattline.sources.materialize import materialized
 
 # Version of the refine logic behind materialized gold tables.
-GOLD_LOGIC = "refine-1"
+GOLD_LOGIC = "refine-2"
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,14 +58,15 @@ def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct record's envelope, parsed leniently; data kept as JSON text."""
     msgs = tables.messages(spark, tables_dir)
     text = msgs.select("msg_partition", "msg_offset", decode_utf8("value").alias("raw"))
-    env = text.select("msg_partition", "msg_offset", F.explode(F.array(parse_envelope("raw", data_as_text=True))).alias("e"))
+    parsed = parse_envelope(quote_nan(F.col("raw")), ENVELOPE_TEXT_SCHEMA)
+    env = text.select("msg_partition", "msg_offset", F.explode(F.array(parsed)).alias("e"))
     ok = is_object(F.col("e"))
     out = env.select(
         "msg_partition",
         "msg_offset",
-        F.when(ok, F.col("e.timestamp")).alias("event_timestamp"),
+        F.when(ok, json_string(F.col("e.timestamp"))).alias("event_timestamp"),
         F.when(ok, json_int(F.col("e.user_id"))).alias("user_id"),
-        F.when(ok, F.col("e.event_type")).alias("event_type"),
+        F.when(ok, json_string(F.col("e.event_type"))).alias("event_type"),
         F.when(ok, json_int(F.col("e.related_id"))).alias("related_id"),
         F.when(ok, data_json(F.col("e.data"))).alias("data_json"),
     )
@@ -71,14 +76,10 @@ def envelope_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payload_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten payload fields of each distinct record as text, numbers as written."""
     msgs = tables.messages(spark, tables_dir)
-    text = msgs.select("msg_partition", "msg_offset", decode_utf8("value").alias("raw"))
-    env = text.select("msg_partition", "msg_offset", "raw", F.explode(F.array(parse_envelope("raw"))).alias("e"))
-    cols = []
+    parsed = parse_envelope(quote_numbers(decode_utf8("value")), ENVELOPE_LEAVES_SCHEMA)
+    env = msgs.select("msg_partition", "msg_offset", F.explode(F.array(parsed)).alias("e"))
     ok = is_object(F.col("e"))
-    for f in PAYLOAD_FIELDS:
-        parsed = F.when(ok, payload_text(F.col("e.data")[f]))
-        # Numbers keep the text they were written with; strings their content.
-        cols.append(F.when(parsed.isNotNull(), F.coalesce(raw_number_text(F.col("raw"), f), parsed)).alias(f))
+    cols = [F.when(ok, written_text(F.col("e.data")[f])).alias(f) for f in PAYLOAD_FIELDS]
     return refine.distinct_records(env.select("msg_partition", "msg_offset", *cols))
 
 

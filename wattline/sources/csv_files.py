@@ -19,7 +19,9 @@ _WRITE = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-_READ = {**_COMMON, "multiLine": "true", "mode": "PERMISSIVE", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
+# An empty cell is missing and "" is empty text, so no text may stand for a missing value.
+_READ = {**_COMMON, "nullValue": "\x00", "multiLine": "true", "mode": "PERMISSIVE",
+         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
