@@ -134,6 +134,13 @@ def earliest_per_key(
     return out.select(*keys, *[F.col("_first")[c].alias(c) for c in (*order, *rest)]).select(*df.columns)
 
 
+def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row that comes last in ``order``, missing values first."""
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    return out.select(*keys, "_last.*").select(*df.columns)
+
+
 def admitted_records(messages: DataFrame) -> DataFrame:
     """Records that silver accepts, before the dedup: parsed, keyed and filled."""
     return admit(parse_records(messages))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.sources import tables, topic, workspace
-from wattline.streaming import medallion, monitors
+from wattline.streaming import figures, medallion, monitors
 from wattline.streaming.medallion import Layout
 
 # Default split point of the restart scenario.
@@ -121,3 +121,12 @@ def streaming_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, options = _source(tables_dir)
     medallion.run_medallion(spark, source, layout, options=options)
     return monitors.run_yearly_mean(spark, layout)
+
+
+def current_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's and year's newest figures, revisions included, after streaming the topic."""
+    layout = _deploy(spark, "figures")
+    source, options = _source(tables_dir)
+    medallion.start_bronze(spark, source, layout, options=options).awaitTermination()
+    figures.start_figures(spark, layout).awaitTermination()
+    return figures.read_figures(spark, layout)

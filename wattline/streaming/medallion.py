@@ -9,11 +9,12 @@ deduplicated once:
   coordinates (partition, offset, publish time) are kept next to the text.
 * silver: a ``foreachBatch`` insert-only merge. Within a micro-batch the
   earliest record of each key wins (a map-side partial ``min``); keys already
-  admitted by an earlier micro-batch are removed with an anti-join (probing
-  silver's key columns with the batch's broadcast keys when they are few);
+  admitted by an earlier micro-batch are removed with an anti-join. They are
+  looked up in a table of admitted keys that is split by their hash, so a
+  micro-batch reads about as much however large silver has become;
   the survivors are written to the partition ``micro_batch=<id>`` with
   dynamic partition overwrite, so a replayed batch rewrites its own partition
-  and nothing else. The probe reads only partitions of earlier batches.
+  and nothing else. The lookup sees only keys of earlier batches.
 * gold: a ``foreachBatch`` that rebuilds, from the silver table, the gold
   partition of every silver micro-batch that has new files, with dynamic
   partition overwrite; replays and repeated reads of a silver batch yield
@@ -43,6 +44,7 @@ from wattline.functions.messages import decode_utf8
 from wattline.operators import refine
 from wattline.sources import tables as topic_tables
 from wattline.sources import topic
+from wattline.streaming.keyed_table import KeyedTable
 
 BRONZE_SCHEMA = T.StructType(
     [
@@ -168,17 +170,19 @@ def start_bronze(spark: SparkSession, source: str, layout: Layout, fmt: str = "p
 class SilverMerge:
     """foreachBatch body: insert-only merge of one bronze micro-batch into silver.
 
-    Keys already in silver are found without shuffling silver: when the
-    batch holds at most ``broadcast_keys`` distinct keys, those keys are
-    broadcast and silver's key columns are probed with a semi-join (a scan, no
-    exchange). Larger batches fall back to a shuffled anti-join.
+    Keys that silver has admitted are also kept in a ``KeyedTable``, which is built from
+    silver if it is missing. When the batch holds at most ``broadcast_keys`` distinct
+    keys, they are broadcast, and the admitted keys are probed without a shuffle.
     """
 
-    def __init__(self, layout: Layout, broadcast_keys: int = 1_000_000):
+    def __init__(self, layout: Layout, broadcast_keys: int = 1_000_000, keys_per_folder: int = 1_000_000):
         self.layout = layout
         self.broadcast_keys = broadcast_keys
+        schema = T.StructType([SILVER_SCHEMA[k] for k in refine.EVENT_KEY])
+        self.admitted = KeyedTable(layout.path("admitted"), schema, refine.EVENT_KEY, keys_per_folder, self._keys_before)
 
-    def _admitted_keys(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _keys_before(self, batch_id: int) -> DataFrame | None:
+        spark = SparkSession.active()
         try:
             silver = read_table(spark, self.layout, self.layout.silver, SILVER_SCHEMA)
         except AnalysisException:  # no silver table yet: nothing admitted
@@ -186,24 +190,22 @@ class SilverMerge:
         return silver.where(F.col("micro_batch") < F.lit(batch_id)).select(*refine.EVENT_KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         records = topic_tables.spread(batch.select("msg_offset", "msg_partition", "publish_time", "raw_message"))
         admitted = refine.admit(refine.parse_text(records))
         candidates = refine.earliest_per_key(admitted).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            seen = self._admitted_keys(spark, batch_id)
-            fresh = candidates
-            if seen is not None:
-                keys = candidates.select(*refine.EVENT_KEY)
-                if keys.count() <= self.broadcast_keys:
-                    probe = F.broadcast(keys)
-                    seen = seen.join(probe, [seen[k].eqNullSafe(probe[k]) for k in refine.EVENT_KEY], "left_semi")
-                cond = [candidates[k].eqNullSafe(seen[k]) for k in refine.EVENT_KEY]
-                fresh = candidates.join(seen, cond, "left_anti")
+            keys = candidates.select(*refine.EVENT_KEY)
+            seen = self.admitted.earlier(keys, batch_id)
+            if keys.count() <= self.broadcast_keys:
+                probe = F.broadcast(keys)
+                seen = seen.join(probe, [seen[k].eqNullSafe(probe[k]) for k in refine.EVENT_KEY], "left_semi")
+            cond = [candidates[k].eqNullSafe(seen[k]) for k in refine.EVENT_KEY]
+            fresh = candidates.join(seen, cond, "left_anti")
             rows = fresh.withColumn("ingestion_time", F.current_timestamp()).select(
                 *refine.SILVER_COLUMNS, F.lit(batch_id).cast("bigint").alias("micro_batch")
             )
             overwrite_batches(rows, self.layout, self.layout.silver, [batch_id])
+            self.admitted.add(fresh.select(*refine.EVENT_KEY), batch_id)
         finally:
             candidates.unpersist()
 
