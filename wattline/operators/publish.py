@@ -22,6 +22,19 @@ EVENT_TYPES = ("consumption_update", "production_report", "emissions_log")
 # Ten panel fields the refine job reads, as the panel scan returns them.
 PANEL_FIELDS = ("country", "year", *MEASURES)
 
+# All columns of a panel edition.
+PANEL_SCHEMA = "country string, year bigint, iso_code string, " + ", ".join(
+    f"{name} double"
+    for name in (
+        "population gdp biofuel_electricity carbon_intensity_elec coal_electricity electricity_generation "
+        "energy_per_capita energy_per_gdp fossil_electricity fossil_share_elec gas_electricity "
+        "greenhouse_gas_emissions hydro_electricity net_elec_imports nuclear_electricity oil_electricity "
+        "other_renewable_electricity primary_energy_consumption renewables_electricity renewables_share_elec "
+        "solar_electricity wind_electricity"
+    ).split()
+)
+
+
 def panel_fields(panel: DataFrame) -> DataFrame:
     """The ten fields the refine job uses, typed; nothing filled or dropped."""
     cols = [F.col("country").cast("string").alias("country"), F.col("year").cast("int").alias("year")]
@@ -48,6 +61,15 @@ def zero_fill(panel: DataFrame, text: bool = True) -> DataFrame:
     return panel.select(*cols)
 
 
+def split_contradictions(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose country and year have one version only, and all others; missing cells must be filled."""
+    keys = ["country", "year"]
+    rest = F.struct(*[c for c in panel.columns if c not in keys])
+    versions = panel.groupBy(*keys).agg(F.min(rest).alias("first"), F.max(rest).alias("last"))
+    split = versions.where("first != last").select(*keys)
+    return panel.join(split, keys, "left_anti").select(panel.columns), panel.join(split, keys, "left_semi").select(panel.columns)
+
+
 def _content_hash(panel: DataFrame, salt: int) -> Column:
     return F.xxhash64(F.lit(salt), *[F.col(c) for c in panel.columns])
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.sources import tables, topic, workspace
-from wattline.streaming import figures, medallion, monitors
+from wattline.operators import refine
+from wattline.sources import csv_files, tables, topic, workspace
+from wattline.streaming import deployment, figures, medallion, monitors
 from wattline.streaming.medallion import Layout
 
 # Default split point of the restart scenario.
@@ -108,19 +110,41 @@ def medallion_restart(spark: SparkSession, tables_dir: str, cutoff: dt.datetime
 
 
 def streaming_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running row counts of the three layers, updated after every micro-batch."""
+    """Running row counts of the three layers, updated beside the stream."""
     layout = _deploy(spark, "counts")
     source, options = _source(tables_dir)
-    medallion.run_medallion(spark, source, layout, options=options)
-    return monitors.run_layer_counts(spark, layout)
+    start = [partial(monitors.start_layer_count, spark, layout, layer, False) for layer in ("bronze", "silver", "gold")]
+    monitors.run_beside(layout, start, lambda: medallion.run_medallion(spark, source, layout, options=options), spark)
+    return monitors.read_layer_counts(spark, layout)
 
 
 def streaming_yearly_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The yearly mean carbon intensity, kept current as gold rows arrive."""
+    """The yearly mean carbon intensity, kept current beside the stream."""
     layout = _deploy(spark, "yearly_mean")
     source, options = _source(tables_dir)
-    medallion.run_medallion(spark, source, layout, options=options)
-    return monitors.run_yearly_mean(spark, layout)
+    start = [partial(monitors.start_yearly_mean, spark, layout, False)]
+    monitors.run_beside(layout, start, lambda: medallion.run_medallion(spark, source, layout, options=options), spark)
+    return monitors.read_yearly_mean(spark, layout)
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = RESTART_CUTOFF) -> DataFrame:
+    """How each year's rows and mean carbon intensity moved when one deployment took up the messages since ``cutoff``."""
+    layout = _deploy(spark, "refresh")
+    landing, records, stamp = layout.path("landing"), tables.messages(spark, tables_dir), F.lit(cutoff)
+    topic.publish(records.where(F.col("publish_time") < stamp), landing)
+    before = deployment.refresh(spark, landing, layout)
+    topic.publish(records.where(F.col("publish_time") >= stamp), landing)
+    after = deployment.refresh(spark, landing, layout)
+    return deployment.compare(before, after)
+
+
+def panel_edition_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the panel as a CSV edition, load that file end to end, and return the figures it gives in gold."""
+    layout = _deploy(spark, "edition")
+    edition = layout.path("edition.csv")
+    csv_files.write_csv(tables.panel(spark, tables_dir), edition)
+    deployment.load_edition(spark, edition, layout)
+    return medallion.read_gold(spark, layout).select("country", "year", *refine.MEASURES, *refine.INDICATORS)
 
 
 def current_figures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -289,7 +289,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
     is raised.
     """
     if bounded:
-        _ensure_tables(spark, layout)
+        ensure_tables(spark, layout)
         done = []
         for start in (
             lambda: start_bronze(spark, source, layout, fmt, options, True),
@@ -318,7 +318,7 @@ def start_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str =
                     options: dict | None = None, console: bool = False, files_per_batch: int | None = None,
                     broadcast_keys: int = 1_000_000) -> list[StreamingQuery]:
     """Start every layer on the default trigger and return the running queries (no wait)."""
-    _ensure_tables(spark, layout)
+    ensure_tables(spark, layout)
     queries = [
         start_bronze(spark, source, layout, fmt, options, False),
         start_silver(spark, layout, False, files_per_batch, broadcast_keys),
@@ -329,7 +329,7 @@ def start_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str =
     return queries
 
 
-def _ensure_tables(spark: SparkSession, layout: Layout) -> None:
+def ensure_tables(spark: SparkSession, layout: Layout) -> None:
     """Create empty layer tables so downstream streams can start before data arrives.
 
     The tables are created as partitioned writes of no rows, which leave a

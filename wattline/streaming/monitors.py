@@ -13,9 +13,12 @@ decrease.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wattline.streaming import medallion
 from wattline.streaming.medallion import Layout
@@ -119,12 +122,33 @@ def run_layer_counts(spark: SparkSession, layout: Layout, bounded: bool = True)
 
 
 def read_layer_counts(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The monitors' latest counts, one row per layer."""
-    parts = [spark.read.parquet(layout.path("monitors", f"count_{layer}", "result")) for layer in _LAYERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The monitors' latest counts, one row per layer; 0 while a layer has had no row."""
+    counts = spark.createDataFrame([(layer, 0) for layer in _LAYERS], "layer string, n_rows long")
+    for layer in _LAYERS:
+        counts = counts.unionByName(_result(spark, layout, f"count_{layer}", "layer string, n_rows long"))
+    return counts.groupBy("layer").agg(F.max("n_rows").alias("n_rows"))
+
+
+def _result(spark: SparkSession, layout: Layout, name: str, schema: str) -> DataFrame:
+    """What a monitor has written last, or no rows if its layer never had any."""
+    try:
+        return spark.read.schema(schema).parquet(layout.path("monitors", name, "result"))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def run_beside(layout: Layout, start: list[Callable[[], StreamingQuery]], layers: Callable[[], object],
+               spark: SparkSession) -> None:
+    """Run ``layers`` while monitors follow them, and stop the monitors once they have caught up."""
+    medallion.ensure_tables(spark, layout)
+    queries = [s() for s in start]
+    try:
+        layers()
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def _mean_partials(rows: DataFrame) -> DataFrame:
@@ -152,7 +176,21 @@ def run_yearly_mean(spark: SparkSession, layout: Layout, bounded: bool = True) -
     q = start_yearly_mean(spark, layout, bounded)
     if bounded:
         q.awaitTermination()
-    return spark.read.parquet(layout.path("monitors", "yearly_mean", "result"))
+    return read_yearly_mean(spark, layout)
+
+
+def read_yearly_mean(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The monitor's latest means, one row per year."""
+    return _result(spark, layout, "yearly_mean", "year int, mean_carbon_intensity double")
+
+
+def read_yearly_totals(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Rows and mean carbon intensity of each year, from what the monitor keeps of each gold partition."""
+    try:
+        partials = spark.read.parquet(layout.path("monitors", "yearly_mean", "partials"))
+    except AnalysisException:  # gold has no rows yet
+        return spark.createDataFrame([], "year int, n long, mean double")
+    return partials.groupBy("year").agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean"))
 
 
 def table_counts(spark: SparkSession, layout: Layout) -> dict[str, int]:
