@@ -10,7 +10,6 @@ up, more phrases are counted than necessary, but none is missed.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from zlib import crc32
@@ -267,6 +266,13 @@ def _count(trie: HatTrie, words: _Words, texts: Iterable[str], lengths: range, p
     for length in lengths:
         n = max(0, len(numbers) - length + 1)
         at = np.flatnonzero(np.logical_and.reduce([good[i : i + n] for i in range(length - 1)]))
-        joined = np.stack([numbers[at + i] for i in range(length)], axis=1).astype(">u4").tobytes()
+        if not len(at):
+            continue
+        same = numbers[at]
+        for i in range(1, length):
+            same, _ = pd.factorize(same * len(words.words) + numbers[at + i])
+        first = np.zeros(same.max() + 1, np.int64)
+        first[same[::-1]] = at[::-1]
+        joined = np.stack([numbers[first + i] for i in range(length)], axis=1).astype(">u4").tobytes()
         step = 4 * length
-        trie.add(Counter([joined[i : i + step] for i in range(0, len(joined), step)]).items())
+        trie.add(zip([joined[i : i + step] for i in range(0, len(joined), step)], np.bincount(same).tolist()))
