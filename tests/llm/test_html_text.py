@@ -37,6 +37,15 @@ def test_articles_in_wrappers_that_look_like_side_regions():
     assert html_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{teaser}") == f"{PROSE} {PROSE}"
 
 
+def test_only_whole_names_of_containers_mark_side_regions():
+    kept = ['h2 id="social-policy"', 'h2 id="related-work"', "h3 id=search", 'section id="search-algorithms"', 'div class="share-price"']
+    for element in kept:
+        name = element.split()[0]
+        assert html_text.main_text(f"<article><p>{PROSE}</p><{element}>More of it</{name}><p>{PROSE}</p></article>") == f"{PROSE} More of it {PROSE}"
+    for names in ("share-buttons", "post ad-slot-300x250", "td-sidebar", "cookie_banner", "Related-Posts", "comments__list", "site-header"):
+        assert html_text.main_text(f"<article><p>{PROSE}</p><div class='{names}'>{PROSE}</div></article>") == PROSE
+
+
 def test_head_without_an_end_tag():
     head = "<html><head><meta charset=utf-8><title>T</title><script>'<p>no</p>'</script><link rel=x>"
     assert html_text.main_text(f"{head}<body><article>{PROSE}</article>") == PROSE

@@ -26,18 +26,24 @@ INLINE = "a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp
 #: Regions by element; the others inherit the region around them.
 MAIN = "article main".split()
 ASIDE = "nav aside footer header form menu button dialog".split()
-#: Words in a class, id or role that mark a region beside the main text.
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|form|header|login|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|pager|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words in a class, id or role of a container that mark a region beside the main text.
+ASIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disqus footer form header login masthead menu modal nav navbar navigation newsletter notice pager popup promo promos promoted promotion "
+    "related replies reply search share sharing sidebar signup social sponsor sponsored sponsors subscribe toolbar widget".split()
 )
 #: Words among them for regions that hold articles of their own, which are never the page's.
-OTHERS_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|repl(?:y|ies))(?:$|[\s_-])", re.IGNORECASE)
+OTHERS_WORDS = frozenset("comment comments disqus related replies reply".split())
+#: Words that may stand beside them in a name without changing what it says.
+FRAME_WORDS = frozenset(
+    "area article articles bar block blog body bottom box button buttons column container content entry fixed global group icons inner item "
+    "items left links list main media mobile news outer page panel posts post primary respond right row secondary section site slot sticky "
+    "stories story text thread title top unit wrap wrapper".split()
+)
 #: The region of everything in there, and in elements made for what stands beside.
 BESIDE = -(1 << 30)
-#: Names that only say whether a page has a side region.
-_MENTIONS = re.compile(r"(?<![\w-])(?:(?:has|no|with|without)[_-][\w-]+|[\w-]+[_-](?:open|closed)(?![\w-]))", re.IGNORECASE)
+#: Elements whose names are about the text in them: site generators make them from the words of a heading.
+HEADINGS = "h1 h2 h3 h4 h5 h6".split()
 _HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*(?:>|\Z)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -104,17 +110,33 @@ def _region(name: str, attributes: str, around: int) -> int:
     a side region, may hold the whole page: an article in there is numbered 2, one in such
     a wrapper inside that article 3, and so on. The wrappers are numbered -1, -2.
     """
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes and name not in ("html", "body") else ""
-    names = _MENTIONS.sub(" ", names) if names else ""
-    if around == BESIDE or name in ASIDE and name != "form" or names and OTHERS_WORDS.search(names):
+    named = attributes and name not in ("html", "body", *HEADINGS)
+    marks = _marks(" ".join(a or b or c for a, b, c in _NAMES.findall(attributes))) if named else frozenset()
+    if around == BESIDE or name in ASIDE and name != "form" or marks & OTHERS_WORDS:
         return BESIDE
-    if name == "form" or names and ASIDE_WORDS.search(names):
+    if name == "form" or marks:
         return -max(abs(around), 1)
     if name in MAIN:
         return 1 - around if around < 0 else max(around, 1)
     return around
 
 
+@lru_cache(maxsize=4096)
+def _marks(names: str) -> frozenset[str]:
+    """The words for side regions in ``names``.
+
+    A name counts as a whole: ``share-buttons`` is a side region, ``share-price`` is not,
+    and neither is ``has-sidebar``. Numbers and prefixes of one or two letters say nothing.
+    """
+    found = set()
+    for name in names.lower().split():
+        parts = {part for part in re.split("[_-]+", name) if part}
+        other = parts - ASIDE_WORDS - FRAME_WORDS
+        if all(part[0].isdigit() or len(part) < 3 and part != "no" for part in other):
+            found |= parts & ASIDE_WORDS
+    return frozenset(found)
+
+
 def features(found: list[Block]) -> np.ndarray:
     """One row per block, in the order of the labelled table."""
     own = np.array([(b.words, min(b.linked / b.words, 1)) for b in found]).reshape(-1, 2)
