@@ -37,3 +37,14 @@ def test_tables_match_all_pairs(spark, monkeypatch):
     found = sorted(tuple(r) for r in vector_search.top_k(df.where("vec_id % 50 = 0"), df).collect())
     assert found == _plain([r for r in rows if r[0] % 50 == 0], rows, 5)
     assert vector_search.top_k(df.where("vec_id < 0"), df).collect() == vector_search.top_k(df, df.where("vec_id < 0")).collect() == []
+
+
+def test_repeated_rows_and_large_scores(spark):
+    rows = [(50, [2.0, 1.0]), (50, [2.0, 1.0])] + [(i, [float(i), 1.0]) for i in range(1, 8)] * 2
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = sorted(tuple(r)[:3] for r in vector_search.top_k(df.where("vec_id = 50"), df).collect())
+    assert found == [(50, n, 8 - n) for n in range(1, 6)]
+    # One apart beyond 2**53, where doubles no longer hold every whole number.
+    big = spark.createDataFrame([(0, [2.0**30, 1.0]), (1, [2.0**30, 0.0]), (2, [2.0**30, 1.0]), (3, [-(2.0**30), 0.0])], df.schema)
+    found = [tuple(r) for r in vector_search.top_k(big.where("vec_id = 0"), big).orderBy("rank").collect()]
+    assert found == [(0, 1, 2, 2**60 + 1), (0, 2, 1, 2**60), (0, 3, 3, -(2**60))]

@@ -66,16 +66,20 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
     return node
 
 
+#: Stands for a score that is still missing.
+_NONE = -np.iinfo(np.int64).max
+
+
 class _Best:
     """The best ``k`` scores of each query, ties to smaller ids."""
 
     def __init__(self, query_ids: np.ndarray, ids: np.ndarray, k: int):
         self.query_ids, self.ids, self.k = query_ids, ids, k
-        self.scores = np.full((len(query_ids), k), -np.inf)
+        self.scores = np.full((len(query_ids), k), _NONE)
         self.found = np.full((len(query_ids), k), np.iinfo(np.int64).max)
 
     def add(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
-        scores = np.where(self.query_ids[queries, None] == self.ids[rows], -np.inf, scores)
+        scores = np.where(self.query_ids[queries, None] == self.ids[rows], _NONE, scores.astype(np.int64))
         scores = np.hstack([self.scores[queries], scores])
         found = np.hstack([self.found[queries], np.broadcast_to(self.ids[rows], (len(queries), len(rows)))])
         order = np.lexsort((found, -scores))[:, : self.k]
@@ -91,7 +95,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
 
     def bound(q: Node, v: Node) -> float:
         reach = q.radius * np.linalg.norm(v.centre) + v.radius * np.linalg.norm(q.centre) + q.radius * v.radius
-        return (q.centre @ v.centre + reach) * (1 + 1e-9) + 1e-6 + 1e-9 * abs(reach)
+        return q.centre @ v.centre + reach + 1e-6 + 1e-9 * (np.linalg.norm(q.centre) * np.linalg.norm(v.centre) + reach)
 
     def descend(q: Node, v: Node) -> None:
         if bound(q, v) < best.scores[q.rows, -1].min():
@@ -117,7 +121,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     Both tables have ``vec_id`` and ``vector`` (whole numbers, as doubles). A vector is
     never its own answer, and ties go to the smaller id. Rows without an id or a vector,
     or with a missing, infinite or undefined component, take no part; vectors are only
-    compared with those of their own length. Repeated rows answer once each.
+    compared with those of their own length. Scores must fit 64 bits. Repeated rows count
+    once; of several vectors with one id, each is searched for and found by itself.
     """
     n = queries.count(), vectors.count()
     groups, blocks = n[0] // QUERIES + 1, n[1] // VECTORS + 1
@@ -125,22 +130,26 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
     usable = f"vec_id IS NOT NULL AND vector IS NOT NULL AND NOT {odd}"
 
     def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        rows = df.where(usable).select("vec_id", "vector", F.size("vector").alias("length"))
+        rows = df.where(usable).select("vec_id", "vector", F.size("vector").alias("length"), F.xxhash64("vector").alias("hash"))
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
     def searched(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(v):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"query_id": [], "query_hash": [], "vec_id": [], "score": []}).astype("int64")
+        q, v = (rows.drop_duplicates(["vec_id", "hash"]) for rows in (q, v))
         best = search(np.stack(q["vector"]), q["vec_id"].to_numpy(), np.stack(v["vector"]), v["vec_id"].to_numpy(), k)
-        row, place = np.nonzero(np.isfinite(best.scores))
+        row, place = np.nonzero(best.scores != _NONE)
         return pd.DataFrame({
-            "query_id": best.query_ids[row], "vec_id": best.found[row, place], "score": best.scores[row, place].astype("int64")
+            "query_id": best.query_ids[row],
+            "query_hash": q["hash"].to_numpy()[row],
+            "vec_id": best.found[row, place],
+            "score": best.scores[row, place],
         })
 
     keys = ["length", "query_group", "vector_block"]
     left = dealt(queries, "query_group", groups, "vector_block", blocks).groupBy(*keys)
     right = dealt(vectors, "vector_block", blocks, "query_group", groups).groupBy(*keys)
-    found = left.cogroup(right).applyInPandas(searched, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = left.cogroup(right).applyInPandas(searched, "query_id long, query_hash long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
