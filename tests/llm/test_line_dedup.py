@@ -61,3 +61,13 @@ def test_only_chunks_of_other_places_go(documents):
     assert before.keys() == after.keys()
     lines = [x for t in after.values() for x in t.split("\n") if x.count(" ") >= 49]
     assert len(lines) == len(set(lines)) and {x for t in before.values() for x in t.split("\n") if x.count(" ") >= 49} == set(lines)
+
+
+def test_extra_columns_may_have_any_name(make_docs):
+    passage = "\n".join("a line of ten words that is the same everywhere " + w for w in "one two three four five six".split())
+    names = "_text _key _removed key text_ lines"
+    docs = make_docs([(1, passage), (2, "own\n" + passage)], names)
+    found = line_dedup.remove_repeats(docs)
+    assert found.columns == [*docs.columns, "removed_chunks"]
+    rows = {r.doc_id: r for r in found.collect()}
+    assert rows[1].text == passage and rows[2].text == "own" and all(rows[2][name] == "clash" for name in names.split())

@@ -43,3 +43,11 @@ def test_empty_and_odd_tables(spark, make_docs):
         for _, stage in corpus_pipeline.STAGES:
             docs = stage(spark, docs, "")
         assert docs.count() == (3 if rows else 0)
+
+
+def test_extra_columns_may_have_any_name(make_docs):
+    names = "_found _text _key _removed removed_chunks text_id _id _cuts"
+    docs = make_docs([(1, "a b c d"), (2, "e f g h")], names)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(docs.sparkSession, docs, "")
+        assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {tuple(r) for r in docs.collect()}

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm import columns
 from wattline.sources import workspace
 
 #: A chunk ends after one line pair in this many.
@@ -35,7 +36,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     The copy with the smallest key stays, and within a document the first one. Single
     lines under 50 words stay, however often they occur, unless they are part of a
     passage. Blank lines go with the line before them. Rows without a key or a text
-    are returned as they are, and repeated rows are treated alike.
+    are returned as they are, and repeated rows are treated alike. Other columns are
+    kept, but for an earlier ``removed_chunks``.
 
     Only hashes are compared at first, and digests are made where a hash repeats. The
     tables of repeated hashes, digests and first copies are written to the shared
@@ -72,11 +74,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n").alias("_text"),
         (F.size("lines") - F.size("kept")).alias("_removed"),
     )
-    other = [c for c in docs.columns if c != "removed_chunks"]
-    return docs.select(other).join(cut.dropDuplicates(["_key"]), F.col(key) == F.col("_key"), "left").select(
-        *(F.when(F.col("_removed") > 0, F.col("_text")).otherwise(F.col(c)).alias(c) if c == text else c for c in other),
+    docs = docs.drop("removed_chunks")
+    plain = columns.set_aside(docs, key, text)
+    return plain.join(cut.dropDuplicates(["_key"]), F.col(key) == F.col("_key"), "left").select(
+        *(F.when(F.col("_removed") > 0, F.col("_text")).otherwise(F.col(c)).alias(c) if c == text else c for c in plain.columns),
         F.coalesce("_removed", F.lit(0)).alias("removed_chunks"),
-    )
+    ).toDF(*docs.columns, "removed_chunks")
 
 
 def _numbers(lines: str) -> Column:

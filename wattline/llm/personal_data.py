@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wattline.llm import columns
 from wattline.sources import workspace
 
 #: Share of a value's information content from which a word discloses it.
@@ -157,8 +158,12 @@ def report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a general name such as ``[EMAIL]`` in place of each span; overlapping spans give one."""
-    known, spans = find(docs, text)
+    """``docs`` with a general name such as ``[EMAIL]`` in place of each span; overlapping spans give one.
+
+    Other columns are returned as they are, whatever their names.
+    """
+    plain = columns.set_aside(docs, text)
+    known, spans = find(plain, text)
     so_far = Window.partitionBy("id").orderBy("start", "end", "kind")
     reach = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("opens", F.coalesce(F.col("start") >= reach, F.lit(True)).cast("int"))
@@ -177,4 +182,4 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     rest = F.substring(source, (F.element_at("_cuts", -1)["end"] + 1).cast("int"), F.char_length(source))
     clean = F.when(F.col("_cuts").isNull(), source).otherwise(F.concat(F.array_join(F.transform("_cuts", piece), ""), rest))
     joined = known.join(cuts.withColumnRenamed("id", "_id"), F.col("text_id") == F.col("_id"), "left")
-    return joined.select(*(clean.alias(c) if c == text else c for c in docs.columns))
+    return joined.select(*(clean.alias(c) if c == text else c for c in plain.columns)).toDF(*docs.columns)
