@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import language, line_dedup, near_duplicates, packing, personal_data, tokens
+from wattline.llm import columns, language, line_dedup, near_duplicates, packing, personal_data, tokens
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -21,15 +21,16 @@ MOST_NOISE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts without letters, missing texts, and those in none of the languages that labels name."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.identify(F.col("text"), model))
+    found = columns.set_aside(docs, "text").withColumn("_found", language.identify(F.col("text"), model))
     known = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.noise") <= MOST_NOISE)
-    return found.where(known if model.languages else F.lit(True)).drop("_found")
+    return found.where(known if model.languages else F.lit(True)).drop("_found").toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cleaned = line_dedup.remove_repeats(docs)
-    return _measured(cleaned.where("removed_chunks = 0 OR trim(text) != ''").select(docs.columns))
+    plain = columns.set_aside(docs, "doc_id", "text")
+    cleaned = line_dedup.remove_repeats(plain).where("removed_chunks = 0 OR trim(text) != ''")
+    return _measured(cleaned.select(plain.columns).toDF(*docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
