@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.ranking import global_rank
+from wattline.operators.ranking import global_rank, shared_rank
 from wattline.operators.stats import histogram
 
 # The countries the dashboard preselects.
@@ -76,3 +76,16 @@ def country_histogram(sel: DataFrame, value: str = "renewable_ratio", bins: int
 def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
     """Number of rows, one row."""
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
+
+
+def carbon_risk_ranking(figures: DataFrame) -> DataFrame:
+    """Countries ranked by carbon risk within each year, the riskiest first, with the change since the year before.
+
+    Rows with a carbon intensity or generation of 0 are left out: that is how missing
+    figures are stored, so their risk is unknown. Equal scores share a rank.
+    """
+    known = figures.where("carbon_intensity_elec != 0 AND electricity_generation != 0").select("country", "year", "carbon_risk_score")
+    ranked = shared_rank(known, "year", "carbon_risk_score", "country")
+    before = ranked.select("country", (F.col("year") + 1).alias("year"), F.col("carbon_risk_score").alias("score_before"))
+    change = F.col("carbon_risk_score") - F.col("score_before")
+    return ranked.join(before, ["country", "year"], "left").select("country", "year", "carbon_risk_score", "rank", change.alias("score_change"))

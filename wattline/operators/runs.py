@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.operators.ranking import global_rank
+from wattline.operators.ranking import global_rank, with_previous
 from wattline.operators.stats import histogram, kde_curve
 
 METRIC_KEYS = ("RMSE", "MAE", "R2")
@@ -70,6 +70,25 @@ def model_leaderboard(results: DataFrame) -> DataFrame:
     return ranked.select("run_id", "Model", "R2", "rank")
 
 
+def metric_drift(tracked_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Change in R2 from each finished run to the next one of the same experiment and model.
+
+    Runs follow each other by start, then run_id; runs without a model name are left out.
+    A run without a usable R2 keeps its place, and ``change`` is NULL there and in the next run.
+    """
+    r2 = latest_metrics(run_metrics.where(F.col("metric_key") == "R2")).select("run_id", F.col("value").alias("R2"))
+    finished = tracked_runs.where((F.col("status") == "FINISHED") & F.col("run_name").isNotNull())
+    scored = finished.select("experiment_name", F.col("run_name").alias("Model"), "run_id", "start_time").join(r2, "run_id", "left")
+    paired = with_previous(scored, ["experiment_name", "Model"], ["start_time", "run_id"], ["run_id", "R2"]).where("previous IS NOT NULL")
+    usable = _valid(F.col("R2")) & _valid(F.col("previous.R2"))
+    return paired.select(
+        "experiment_name", "Model", "run_id", "start_time", "R2",
+        F.col("previous.run_id").alias("previous_run_id"),
+        F.col("previous.R2").alias("previous_R2"),
+        F.when(usable, F.col("R2") - F.col("previous.R2")).alias("change"),
+    )
+
+
 def best_runs(tracked_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Best finished run of every experiment by latest R2; earliest start wins ties; NaN never wins."""
     r2 = latest_metrics(run_metrics.where(F.col("metric_key") == "R2")).select("run_id", F.col("value").alias("R2"))

@@ -34,6 +34,11 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.best_runs(tables.tracked_runs(spark, tables_dir), tables.run_metrics(spark, tables_dir))
 
 
+def metric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How test R2 moved between consecutive finished runs of each experiment and model."""
+    return runs.metric_drift(tables.tracked_runs(spark, tables_dir), tables.run_metrics(spark, tables_dir))
+
+
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs per experiment and model by status, with the latest start and finish."""
     return runs.run_history(tables.tracked_runs(spark, tables_dir))

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import refine
+from wattline.operators import dashboard, refine
 from wattline.sources import csv_files, tables, topic, workspace
 from wattline.streaming import deployment, figures, medallion, monitors
 from wattline.streaming.medallion import Layout
@@ -154,3 +154,8 @@ def current_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
     medallion.start_bronze(spark, source, layout, options=options).awaitTermination()
     figures.start_figures(spark, layout).awaitTermination()
     return figures.read_figures(spark, layout)
+
+
+def carbon_risk_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries ranked by carbon risk within each year, over the newest figures."""
+    return dashboard.carbon_risk_ranking(current_figures(spark, tables_dir))
