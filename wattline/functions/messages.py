@@ -10,6 +10,8 @@ whole-stage code generation and runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,9 +40,13 @@ FILLED_MEASURES = tuple(m for m in MEASURES if m != "energy_per_gdp")
 # tokens are handled by one rule. The keys keep their JSON type: only text and
 # numbers count as a country or a year.
 _KEYS = PAYLOAD_FIELDS[:2]
-PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(f, T.VariantType() if f in _KEYS else T.StringType()) for f in PAYLOAD_FIELDS]
-)
+
+
+def _payload_schema(measures: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(k, T.VariantType()) for k in _KEYS] + [T.StructField(m, T.StringType()) for m in measures])
+
+
+PAYLOAD_SCHEMA = _payload_schema(MEASURES)
 
 # The payload with every leaf as text.
 PAYLOAD_TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in PAYLOAD_FIELDS])
@@ -67,6 +73,11 @@ def _with_data(kind: T.DataType) -> T.StructType:
     return T.StructType([T.StructField("data", kind) if f.name == "data" else f for f in ENVELOPE_SCHEMA.fields])
 
 
+def envelope_schema(measures: Sequence[str]) -> T.StructType:
+    """The envelope with other measures of the panel in ``data`` than those of silver."""
+    return _with_data(_payload_schema(measures))
+
+
 # The same envelope with ``data`` kept as JSON text, and with its leaves as text.
 ENVELOPE_TEXT_SCHEMA = _with_data(T.StringType())
 ENVELOPE_LEAVES_SCHEMA = _with_data(PAYLOAD_TEXT_SCHEMA)

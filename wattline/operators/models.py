@@ -171,6 +171,34 @@ def compare(train: DataFrame, test: DataFrame, seed: int = DEFAULT_SEED, names:
     return [row for row, _ in done], {row[0]: model for row, model in done}
 
 
+def best(rows: Sequence[tuple]) -> str | None:
+    """Name of the model with the highest R2 among the results: the earlier one wins a tie, NaN never wins."""
+    known = [(r2, -i, name) for i, (name, _, _, r2) in enumerate(rows) if r2 is not None and r2 == r2]
+    return max(known)[2] if known else None
+
+
+def fill_missing(frame: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFrame, list[tuple], object | None]:
+    """Estimate the label where it is 0, which is how a missing one is stored.
+
+    The models are fitted on some of the rows with a known label and compared on the
+    others; only the best one is applied, and only to the rows without a label. Returns
+    ``frame`` with ``observed``, ``estimate`` and ``model`` in place of features and label,
+    the results of all models, and the best model. If the known rows are too few to
+    compare models, estimates and ``model`` are missing.
+    """
+    known, unknown = frame.where("label != 0"), frame.where("label = 0")
+    train, test = random_split(known, seed=seed)
+    rows, fitted = ([], {}) if train.isEmpty() or test.isEmpty() else compare(train, test, seed)
+    name = best(rows)
+    nothing = F.lit(None).cast("double")
+    estimated = score(fitted[name], unknown) if name else unknown.withColumn("prediction", nothing)
+    keys = [c for c in frame.columns if c not in ("features", "label")]
+    both = known.select(*keys, F.col("label").alias("observed"), nothing.alias("estimate")).unionByName(
+        estimated.select(*keys, nothing.alias("observed"), F.col("prediction").alias("estimate"))
+    )
+    return both.withColumn("model", F.lit(name).cast("string")), rows, fitted.get(name)
+
+
 def results_frame(spark, rows) -> DataFrame:
     """Model results as a DataFrame: Model, RMSE, MAE, R2 (one row per model)."""
     return spark.createDataFrame(rows, "Model string, RMSE double, MAE double, R2 double")

@@ -10,6 +10,8 @@ refine job's dedup catches it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,17 +24,17 @@ EVENT_TYPES = ("consumption_update", "production_report", "emissions_log")
 # Ten panel fields the refine job reads, as the panel scan returns them.
 PANEL_FIELDS = ("country", "year", *MEASURES)
 
+# The panel's measures, all doubles.
+PANEL_MEASURES = (
+    "population gdp biofuel_electricity carbon_intensity_elec coal_electricity electricity_generation "
+    "energy_per_capita energy_per_gdp fossil_electricity fossil_share_elec gas_electricity "
+    "greenhouse_gas_emissions hydro_electricity net_elec_imports nuclear_electricity oil_electricity "
+    "other_renewable_electricity primary_energy_consumption renewables_electricity renewables_share_elec "
+    "solar_electricity wind_electricity"
+).split()
+
 # All columns of a panel edition.
-PANEL_SCHEMA = "country string, year bigint, iso_code string, " + ", ".join(
-    f"{name} double"
-    for name in (
-        "population gdp biofuel_electricity carbon_intensity_elec coal_electricity electricity_generation "
-        "energy_per_capita energy_per_gdp fossil_electricity fossil_share_elec gas_electricity "
-        "greenhouse_gas_emissions hydro_electricity net_elec_imports nuclear_electricity oil_electricity "
-        "other_renewable_electricity primary_energy_consumption renewables_electricity renewables_share_elec "
-        "solar_electricity wind_electricity"
-    ).split()
-)
+PANEL_SCHEMA = "country string, year bigint, iso_code string, " + ", ".join(f"{m} double" for m in PANEL_MEASURES)
 
 
 def panel_fields(panel: DataFrame) -> DataFrame:
@@ -70,21 +72,40 @@ def split_contradictions(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
     return panel.join(split, keys, "left_anti").select(panel.columns), panel.join(split, keys, "left_semi").select(panel.columns)
 
 
-def _content_hash(panel: DataFrame, salt: int) -> Column:
-    return F.xxhash64(F.lit(salt), *[F.col(c) for c in panel.columns])
+def changed_rows(panel: DataFrame, newest: DataFrame) -> DataFrame:
+    """Panel rows that differ from the topic's ``newest`` figures, or that the topic lacks.
+
+    Both sides hold one row per country and year, with missing cells filled. Adds
+    ``status`` ('new' or 'changed') and ``n_changed``, the number of measures that
+    differ, which is missing for new rows.
+    """
+    known = newest.select(
+        F.col("country"), F.col("year").cast("bigint").alias("year"), F.struct(*PANEL_MEASURES).alias("_known")
+    )
+    differing = sum((F.col(m) != F.col("_known")[m]).cast("int") for m in PANEL_MEASURES)
+    compared = panel.join(known, ["country", "year"], "left").withColumn("n_changed", differing)
+    status = F.when(F.col("_known").isNull(), F.lit("new")).otherwise(F.lit("changed"))
+    return compared.where("n_changed IS NULL OR n_changed > 0").select(*panel.columns, status.alias("status"), "n_changed")
+
 
+def _content_hash(names: Sequence[str], salt: int) -> Column:
+    return F.xxhash64(F.lit(salt), *names)
 
-def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
+
+def wrap_envelope(panel: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Wrap each panel row in the envelope and encode it as JSON.
 
     Returns country, year, event_timestamp, user_id (1000-9999), event_type,
     related_id (100-999) and ``message``, the JSON text. Text cells that are
-    still missing are written as the JSON number 0.
+    still missing are written as the JSON number 0. Columns in ``keep`` stay
+    out of the message and follow it in the result.
     """
-    user_id = (F.lit(1000) + F.pmod(_content_hash(panel, 1), F.lit(9000))).cast("int")
-    kind = F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), (F.pmod(_content_hash(panel, 2), F.lit(3)) + 1).cast("int"))
-    related = (F.lit(100) + F.pmod(_content_hash(panel, 3), F.lit(900))).cast("int")
-    data = F.struct(*[F.col(c) for c in panel.columns])
+    fields = [f for f in panel.schema.fields if f.name not in keep]
+    names = [f.name for f in fields]
+    user_id = (F.lit(1000) + F.pmod(_content_hash(names, 1), F.lit(9000))).cast("int")
+    kind = F.element_at(F.array(*[F.lit(t) for t in EVENT_TYPES]), (F.pmod(_content_hash(names, 2), F.lit(3)) + 1).cast("int"))
+    related = (F.lit(100) + F.pmod(_content_hash(names, 3), F.lit(900))).cast("int")
+    data = F.struct(*names)
     env = panel.select(
         "country",
         "year",
@@ -93,6 +114,7 @@ def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
         kind.alias("event_type"),
         related.alias("related_id"),
         data.alias("data"),
+        *keep,
     )
     message = json_encode(
         F.struct(
@@ -104,10 +126,10 @@ def wrap_envelope(panel: DataFrame, clock: Column | None = None) -> DataFrame:
         )
     )
     # A missing text cell is written as the number 0, as a zero-filling producer does.
-    for f in panel.schema.fields:
+    for f in fields:
         if isinstance(f.dataType, T.StringType):
             message = F.regexp_replace(message, '([{,])"' + f.name + '":null', '$1"' + f.name + '":0')
-    return env.select("country", "year", "event_timestamp", "user_id", "event_type", "related_id", message.alias("message"))
+    return env.select("country", "year", "event_timestamp", "user_id", "event_type", "related_id", message.alias("message"), *keep)
 
 
 def as_topic_records(messages: DataFrame, publish_time: Column | None = None) -> DataFrame:

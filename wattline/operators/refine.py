@@ -29,6 +29,7 @@ from wattline.functions.messages import (
     MEASURES,
     PAYLOAD_FIELDS,
     decode_utf8,
+    envelope_schema,
     is_object,
     json_int,
     json_string,
@@ -49,6 +50,11 @@ ARRIVAL_ORDER = ("publish_time", "msg_partition", "msg_offset")
 # The dedup key of silver. Nulls compare equal; text is compared exactly.
 EVENT_KEY = ("country", "year", "event_type", "related_id")
 
+# What figures are about. The newest record about it wins: by its own clock,
+# compared as text, and then by arrival.
+FIGURE_KEY = ("country", "year")
+NEWEST_ORDER = ("event_timestamp", *ARRIVAL_ORDER)
+
 ENVELOPE_FIELDS = ("event_timestamp", "user_id", "event_type", "related_id")
 
 FLAT_COLUMNS = (*RECORD_ID, "publish_time", *ENVELOPE_FIELDS, *PAYLOAD_FIELDS)
@@ -60,23 +66,24 @@ GOLD_COLUMNS = (*SILVER_COLUMNS, *INDICATORS)
 _INT_COLUMNS = ("user_id", "related_id", "year")
 
 
-def parse_records(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_records(messages: DataFrame, value_col: str = "value", measures: Sequence[str] = MEASURES) -> DataFrame:
     """Decode and parse every message, keeping the record id and arrival time.
 
     Adds ``raw_message`` (the decoded text) and ``is_object`` (whether the text
     is a JSON object) next to the flat typed fields. No row is dropped.
+    ``measures`` names the numbers to read from the payload.
     """
     keep = [c for c in messages.columns if c != value_col]
     decoded = messages.select(*keep, decode_utf8(value_col).alias("raw_message"))
-    return parse_text(decoded)
+    return parse_text(decoded, measures=measures)
 
 
-def parse_text(decoded: DataFrame, text_col: str = "raw_message") -> DataFrame:
+def parse_text(decoded: DataFrame, text_col: str = "raw_message", measures: Sequence[str] = MEASURES) -> DataFrame:
     """Parse already-decoded message text (bronze rows) into the flat typed fields."""
     keep = [c for c in decoded.columns if c != text_col]
     # The single-element explode is a barrier: filters on parsed fields stay
     # above it, so Catalyst cannot inline (and repeat) the parse inside them.
-    parsed = decoded.select("*", F.explode(F.array(parse_envelope(text_col))).alias("_env"))
+    parsed = decoded.select("*", F.explode(F.array(parse_envelope(text_col, envelope_schema(measures)))).alias("_env"))
     # Only what failed is parsed again: its envelope stands even if ``data`` is text or a list.
     again = F.when(~is_object(F.col("_env")), parse_envelope(text_col, ENVELOPE_TEXT_SCHEMA))
     parsed = parsed.select("*", F.explode(F.array(again)).alias("_bare"))
@@ -91,7 +98,7 @@ def parse_text(decoded: DataFrame, text_col: str = "raw_message") -> DataFrame:
         "country": F.when(whole, key_text(env["data"]["country"])),
         "year": F.when(whole, key_int(env["data"]["year"])),
     }
-    fields.update({m: F.when(whole, lenient_double(payload_text(env["data"][m]))) for m in MEASURES})
+    fields.update({m: F.when(whole, lenient_double(payload_text(env["data"][m]))) for m in measures})
     return parsed.select(
         *keep,
         *[F.when(ok, col).alias(name) for name, col in fields.items()],
@@ -141,6 +148,13 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return out.select(*keys, "_last.*").select(*df.columns)
 
 
+def newest_measures(messages: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """``measures`` of each country's and year's newest record, whichever the panel has; missing ones are 0."""
+    parsed = parse_records(messages, measures=measures).select(*FIGURE_KEY, *NEWEST_ORDER, *measures)
+    newest = newest_per_key(drop_missing_keys(parsed), FIGURE_KEY, NEWEST_ORDER)
+    return fill_measures(newest, measures).select(*FIGURE_KEY, *measures)
+
+
 def admitted_records(messages: DataFrame) -> DataFrame:
     """Records that silver accepts, before the dedup: parsed, keyed and filled."""
     return admit(parse_records(messages))

@@ -133,6 +133,19 @@ def model_save_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "Model string, n_scored bigint, n_changed bigint")
 
 
+def missing_intensity_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carbon intensity of every gold row: as observed, or estimated by the best model where it is missing.
+
+    The comparison of the models and the best one itself are saved in the run's folder.
+    """
+    run_dir = workspace.new_run_dir(spark, "estimates")
+    filled, rows, model = models.fill_missing(_frame(spark, tables_dir))
+    models.results_frame(spark, rows).write.parquet(f"{run_dir}/model_results")
+    if model is not None:
+        models.save(model, f"{run_dir}/model")
+    return filled
+
+
 def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write gold and the model results as CSV for the dashboard; return gold read back."""
     run_dir = workspace.new_run_dir(spark, "dashboard_export")
@@ -172,19 +185,16 @@ def carbon_model_training(spark: SparkSession, tables_dir: str, experiment: str
     execution = tracking.new_run_id()
     store = tracking.store_dir(spark)
     run_rows, metric_rows = [], []
-    best_name, best_r2 = None, None
     for name, rmse, mae, r2 in rows:
         run_id = tracking.new_run_id()
         artifact = f"{run_dir}/runs/{run_id}/model"
         models.save(fitted[name], artifact)
         run_rows.append((run_id, experiment, name, "FINISHED", started, tracking.now(), artifact))
         metric_rows += [(run_id, "RMSE", rmse), (run_id, "MAE", mae), (run_id, "R2", r2)]
-        # Strictly greater: the earliest model wins a tie and NaN never wins.
-        if r2 is not None and r2 == r2 and (best_r2 is None or r2 > best_r2):
-            best_name, best_r2 = name, r2
     tracking.log_runs(spark, run_rows, execution, store)
     tracking.log_metrics(spark.createDataFrame(metric_rows, "run_id string, metric_key string, value double"),
                          execution, store)
+    best_name = models.best(rows)
     if best_name is not None:
         preds = models.score(fitted[best_name], test).select(*EVENT_KEY, "label", "prediction")
         runs.with_residual(preds).write.parquet(f"{run_dir}/best_predictions")

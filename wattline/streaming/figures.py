@@ -17,10 +17,7 @@ from wattline.streaming import medallion
 from wattline.streaming.keyed_table import KeyedTable
 from wattline.streaming.medallion import Layout
 
-KEYS = ("country", "year")
-
-#: The newest record wins: by its own clock, compared as text, and then by arrival.
-NEWEST = ("event_timestamp", "publish_time", "msg_partition", "msg_offset")
+KEYS, NEWEST = refine.FIGURE_KEY, refine.NEWEST_ORDER
 
 COLUMNS = (*KEYS, "event_timestamp", *refine.MEASURES, *refine.INDICATORS)
 
