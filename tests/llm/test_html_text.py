@@ -37,6 +37,18 @@ def test_articles_in_wrappers_that_look_like_side_regions():
     assert html_text.main_text(f"<div><p>{PROSE}</p><p>{PROSE}</p></div>{teaser}") == f"{PROSE} {PROSE}"
 
 
+def test_a_menu_inside_an_article_is_dropped_by_its_links():
+    menu = "<ul>" + "".join(f"<li><a href=x>{name}</a></li>" for name in ("Home", "World", "Our team", "Jobs")) + "</ul>"
+    text = f"<h2>Old bridge</h2><p>{PROSE}</p>"
+    for page in (f"{menu}{text}", f"{text}{menu}", f"<p>{PROSE}</p>{menu}{text}"):
+        assert html_text.main_text(f"<article>{page}</article>") == html_text.main_text(f"<article>{page.replace(menu, '')}</article>")
+    titles = "".join(f"<li><a href=x>A long history of bridges, part {i}</a></li>" for i in range(3))
+    assert html_text.main_text(f"<article>{text}<ul>{titles}</ul></article>").count("history") == 3
+    linked = "<h2><a href=x>Old bridge</a></h2>"
+    page = f"<article>{linked}<p>{PROSE}</p><h3>Source</h3><p><a href=x>Gazette</a></p><h3>Notes</h3><table><tr><td>1<td>2</table></article>"
+    assert html_text.main_text(page) == f"Old bridge {PROSE} Source Gazette Notes 1 2"
+
+
 def test_only_whole_names_of_containers_mark_side_regions():
     kept = ['h2 id="social-policy"', 'h2 id="related-work"', "h3 id=search", 'section id="search-algorithms"', 'div class="share-price"']
     for element in kept:

@@ -60,6 +60,20 @@ LABELLED = [
     (7, 0.0, 2, 1.0, 30, 0.0, 1), (1, 1.0, 25, 0.0, 1, 1.0, 0), (1, 1.0, 1, 1.0, 25, 0.0, 0), (3, 1.0, 1, 1.0, 30, 0.0, 0),
 ]
 
+#: The same for blocks inside an article that the page marks. Short links side by side are a menu there; a link
+#: on its own, a linked heading and a list of linked titles belong to the text.
+LABELLED_INSIDE = [
+    (1, 1.0, 1, 1.0, 1, 1.0, 0), (1, 1.0, 60, 0.0, 1, 1.0, 0), (1, 1.0, 1, 1.0, 60, 0.0, 0), (2, 1.0, 2, 1.0, 2, 1.0, 0),
+    (2, 1.0, 30, 0.0, 2, 1.0, 0), (2, 1.0, 1, 1.0, 40, 0.0, 0), (2, 1.0, 0, 0.0, 1, 1.0, 0), (1, 1.0, 2, 1.0, 0, 0.0, 0),
+    (1, 1.0, 60, 0.0, 70, 0.0, 1), (2, 1.0, 40, 0.0, 45, 0.0, 1), (2, 1.0, 0, 0.0, 50, 0.0, 1), (2, 1.0, 50, 0.0, 0, 0.0, 1),
+    (6, 1.0, 7, 1.0, 6, 1.0, 1), (7, 1.0, 50, 0.0, 6, 1.0, 1), (6, 1.0, 6, 1.0, 0, 0.0, 1), (30, 0.9, 20, 0.9, 20, 0.9, 1),
+    (80, 0.0, 60, 0.0, 70, 0.0, 1), (1, 0.0, 50, 0.0, 60, 0.0, 1), (2, 0.0, 1, 1.0, 1, 1.0, 1), (1, 0.0, 2, 0.0, 1, 0.0, 1),
+    (2, 0.5, 2, 0.5, 2, 0.5, 1), (25, 0.1, 1, 1.0, 30, 0.0, 1), (2, 0.0, 30, 0.0, 1, 1.0, 1), (1, 0.0, 1, 1.0, 40, 0.0, 1),
+    (1, 1.0, 1, 0.0, 50, 0.0, 1), (2, 1.0, 2, 0.0, 0, 0.0, 1), (2, 1.0, 3, 0.0, 2, 0.0, 1), (2, 1.0, 50, 0.0, 2, 0.0, 1),
+    (1, 1.0, 40, 0.0, 3, 0.0, 1), (1, 1.0, 0, 0.0, 2, 0.0, 1), (1, 1.0, 2, 0.0, 1, 1.0, 0), (1, 1.0, 1, 1.0, 2, 0.0, 0),
+    (8, 1.0, 1, 1.0, 50, 0.0, 1), (6, 1.0, 2, 0.0, 7, 1.0, 1), (6, 1.0, 2, 1.0, 7, 1.0, 1), (7, 1.0, 6, 1.0, 2, 1.0, 1),
+]
+
 
 @dataclass
 class Block:
@@ -170,11 +184,10 @@ def classify(tree: tuple | int, rows: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def block_tree() -> tuple | int:
-    """The tree grown from the labelled blocks, and from the same blocks in and beside a marked main text."""
-    table = np.array(LABELLED, dtype=float)
-    region = np.repeat([0, 1, -1], len(table))
-    labels = np.where(region == 0, np.tile(table[:, -1], 3), region > 0)
-    return grow(np.column_stack([np.tile(table[:, :-1], (3, 1)), region]), labels)
+    """A tree that drops what stands beside the main text, with a branch grown from each table of labelled blocks."""
+    free, inside = (np.array(table, dtype=float) for table in (LABELLED, LABELLED_INSIDE))
+    region = free.shape[1] - 1
+    return region, -0.5, 0, (region, 0.5, *(grow(table[:, :-1], table[:, -1]) for table in (free, inside)))
 
 
 def main_text(page: str | None) -> str:
