@@ -155,3 +155,23 @@ def test_topic_without_valid_messages_gives_empty_tables(spark, scratch):
     medallion.run_medallion(spark, os.path.join(scratch, "landing"), layout, console=True)
     counts = [medallion.read_layer(spark, layout, layer).count() for layer in ("bronze", "silver", "gold")]
     assert counts == [3, 0, 0]
+
+
+def test_console_view_prints_every_row_in_pages(spark, capsys, monkeypatch):
+    """Made-up rows, among them a missing name and one with a line break."""
+    rows = [(i, {3: None, 4: "a\nb"}.get(i, f"Aland {i}"), i / 2) for i in range(25)]
+    batch = spark.createDataFrame(rows, "id int, country string, ratio double")
+    pages = []
+    fetch = type(batch).toLocalIterator
+    monkeypatch.setattr(type(batch), "toLocalIterator", lambda df: pages.append(df.rdd.glom().map(len).collect()) or fetch(df))
+    medallion.ConsoleView(page=10)(batch, 7)
+    assert len(pages) == 1 and sum(pages[0]) == 25 and max(pages[0]) <= 13
+    head, table = capsys.readouterr().out.split("Batch: 7\n")
+    lines = table.strip().split("\n")
+    assert len({len(x) for x in lines[1:]}) == 1
+    cells = [tuple(c.strip() for c in x.split("|")[1:-1]) for x in lines if x.startswith("|")]
+    assert cells[0] == ("id", "country", "ratio")
+    assert sorted(cells[1:]) == sorted((str(i), {3: "NULL", 4: "a\\nb"}.get(i, f"Aland {i}"), str(i / 2)) for i in range(25))
+    medallion.ConsoleView(rows=5)(batch, 8)
+    out = capsys.readouterr().out
+    assert out.count("\n|") == 6 and "only showing top 5 rows" in out

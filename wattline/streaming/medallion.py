@@ -19,7 +19,7 @@ deduplicated once:
   partition of every silver micro-batch that has new files, with dynamic
   partition overwrite; replays and repeated reads of a silver batch yield
   its gold rows once.
-* console: prints each gold micro-batch untruncated.
+* console: prints each gold micro-batch untruncated, a page of rows at a time.
 
 State lives in the tables and checkpoints, so a restarted job resumes where
 it stopped: read positions come from each checkpoint, dedup state from silver.
@@ -30,12 +30,13 @@ same rows instead of adding them.
 
 from __future__ import annotations
 
+import math
 import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -260,16 +261,46 @@ def start_gold(spark: SparkSession, layout: Layout, bounded: bool = True,
     return _trigger(writer, bounded).start()
 
 
+class ConsoleView:
+    """foreachBatch body: print one micro-batch as a table, without cutting cells.
+
+    Cells are written and padded by the executors. The driver fetches ``page`` lines at
+    a time and prints them, so it never holds more, however large the micro-batch is.
+    All rows are printed, unless ``rows`` asks for a preview.
+    """
+
+    def __init__(self, rows: int = 2**31 - 1, page: int = 20_000):
+        self.rows, self.page = rows, page
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        cells = batch.select(*(self._cell(f).alias(f.name) for f in batch.schema.fields))
+        widest = cells.agg(F.count(F.lit(1)), *(F.max(F.char_length(c)) for c in cells.columns)).first()
+        n, widths = widest[0], [max(len(c), w or 0, 3) for c, w in zip(cells.columns, widest[1:])]
+        shown = cells.limit(self.rows) if n > self.rows else cells
+        padded = F.concat_ws("|", F.lit(""), *(F.rpad(c, w, " ") for c, w in zip(cells.columns, widths)), F.lit(""))
+        lines = shown.repartition(max(1, math.ceil(min(n, self.rows) / self.page))).select(padded)
+
+        rule = "+".join(["", *("-" * w for w in widths), ""])
+        names = "|".join(["", *(c.ljust(w) for c, w in zip(cells.columns, widths)), ""])
+        bar = "-" * 43
+        print(bar, f"Batch: {batch_id}", bar, rule, names, rule, sep="\n")
+        for line in lines.toLocalIterator():
+            print(line[0])
+        print(rule, *[f"only showing top {self.rows} rows"] * (n > self.rows), sep="\n", end="\n\n", flush=True)
+
+    @staticmethod
+    def _cell(field: T.StructField) -> Column:
+        text = F.col(field.name).cast("string")
+        if isinstance(field.dataType, T.StringType):  # a row stays on its line
+            for char, written in (("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+                text = F.replace(text, F.lit(char), F.lit(written))
+        return F.coalesce(text, F.lit("NULL"))
+
+
 def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, rows: int = 2**31 - 1) -> StreamingQuery:
-    """Print each gold micro-batch to Spark's driver console: all its rows, unless ``rows`` asks for a preview."""
+    """Print each gold micro-batch to the driver's console: all its rows, unless ``rows`` asks for a preview."""
     gold = read_table_stream(spark.readStream, layout, layout.gold, GOLD_SCHEMA).select(*refine.GOLD_COLUMNS)
-    writer = (
-        gold.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", rows)
-        .option("checkpointLocation", layout.checkpoint("console"))
-        .outputMode("append")
-    )
+    writer = gold.writeStream.foreachBatch(ConsoleView(rows)).option("checkpointLocation", layout.checkpoint("console"))
     return _trigger(writer, bounded).start()
 
 
