@@ -175,3 +175,10 @@ def test_console_view_prints_every_row_in_pages(spark, capsys, monkeypatch):
     medallion.ConsoleView(rows=5)(batch, 8)
     out = capsys.readouterr().out
     assert out.count("\n|") == 6 and "only showing top 5 rows" in out
+
+
+def test_medallion_stream_prints_all_of_gold(spark, sf0001, capsys):
+    gold = jobs.medallion_stream(spark, sf0001)
+    printed = [x for x in capsys.readouterr().out.split("\n") if x.startswith("|")]
+    assert len(printed) - 1 == gold.count() > 20
+    assert all(x.count("|") == len(refine.GOLD_COLUMNS) + 1 for x in printed)
