@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm import columns, language, line_dedup, near_duplicates, packing, personal_data, tokens
+from wattline.llm.batches import small_batches
 from wattline.sources import workspace
 from wattline.sources.tables import read_table
 
@@ -19,11 +20,18 @@ MOST_NOISE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters, missing texts, and those in none of the languages that labels name."""
+    """Drop texts without letters, missing texts, and those in none of the languages that labels name.
+
+    The kept documents are written here, where small batches go to the Python workers.
+    These outlive the stage, and would keep the memory of large ones from the next.
+    """
     model = language.train(docs)
     found = columns.set_aside(docs, "text").withColumn("_found", language.identify(F.col("text"), model))
     known = (F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.noise") <= MOST_NOISE)
-    return found.where(known if model.languages else F.lit(True)).drop("_found").toDF(*docs.columns)
+    kept, folder = found.where(known if model.languages else F.lit(True)).drop("_found"), workspace.new_run_dir(spark, "languages")
+    with small_batches(spark):
+        kept.write.parquet(folder)
+    return spark.read.parquet(folder).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

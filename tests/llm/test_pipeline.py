@@ -10,6 +10,8 @@ import pytest
 sys.path.insert(0, str(Path(__file__).parents[2]))
 
 import corpus_pipeline
+import pandas as pd
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,15 @@ def test_extra_columns_may_have_any_name(make_docs):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(docs.sparkSession, docs, "")
         assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {tuple(r) for r in docs.collect()}
+
+
+def test_languages_are_found_in_small_batches(spark, monkeypatch):
+    @F.pandas_udf("lang string, noise double")
+    def measured(texts: pd.Series) -> pd.DataFrame:
+        if texts.str.len().sum() > 8 << 20:
+            raise MemoryError("a large batch")
+        return pd.DataFrame({"lang": "en", "noise": [0.0] * len(texts)})
+
+    monkeypatch.setattr(corpus_pipeline.language, "identify", lambda text, model: measured(text))
+    docs = spark.range(0, 30, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1 << 18).alias("text"), F.lit("en").alias("lang"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 30

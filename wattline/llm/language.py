@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.batches import small_batches
+
 UNKNOWN = "und"
 #: Texts of each language that the model learns from, at most about.
 TRAINING_TEXTS = 4_000
@@ -79,7 +81,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", texts: int =
     share = F.element_at(F.create_map(*(F.lit(x) for k in languages for x in (k, texts / there[k]))), F.col("lang"))
     drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     found = drawn.mapInPandas(counts, "lang string, bucket int, n long")
-    found = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(docs.sparkSession):
+        found = found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     table = np.full((BUCKETS, len(languages) + 1), SMOOTHING)
     column = np.array([languages.index(x) for x in found["lang"].to_pylist()], dtype=int)
     table[found["bucket"].to_numpy(), column] += found["n"].to_numpy()
