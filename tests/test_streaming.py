@@ -182,3 +182,33 @@ def test_medallion_stream_prints_all_of_gold(spark, sf0001, capsys):
     printed = [x for x in capsys.readouterr().out.split("\n") if x.startswith("|")]
     assert len(printed) - 1 == gold.count() > 20
     assert all(x.count("|") == len(refine.GOLD_COLUMNS) + 1 for x in printed)
+
+
+def test_large_micro_batches_are_not_broadcast(spark, scratch, monkeypatch):
+    """Made-up messages, each with a key of its own; the second batch repeats half of the first."""
+    sent = []
+    broadcast = F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.append(df) or broadcast(df))
+    message = F.format_string('{"event_type": "update", "related_id": %d, "data": {"country": "Aland", "year": 2000}}', "id")
+
+    def batch(start, end):
+        ids = spark.range(start, end)
+        return ids.select(F.col("id").alias("msg_offset"), F.lit(0).alias("msg_partition"),
+                          F.current_timestamp().alias("publish_time"), message.alias("raw_message"))
+
+    layout = Layout(scratch)
+    merge = medallion.SilverMerge(layout)
+    merge(batch(0, 120_000), 0)
+    merge(batch(60_000, 180_000), 1)
+    assert not sent
+    merge(batch(179_990, 180_010), 2)
+    assert len(sent) == 1
+    silver = medallion.read_silver(spark, layout)
+    assert silver.count() == silver.select("related_id").distinct().count() == 180_010
+
+
+def test_topic_in_a_remote_store_is_a_file_or_a_folder(spark, sf0001, scratch):
+    want = tables.messages(spark, sf0001)
+    want.repartition(2).write.parquet(os.path.join(scratch, "energy_messages.parquet"))
+    for folder in (sf0001, scratch):
+        assert jobs.bronze_ingest(spark, f"file://{folder}").count() == want.count()

@@ -29,9 +29,15 @@ def _deploy(spark: SparkSession, job: str) -> Layout:
 
 
 def _source(tables_dir: str) -> tuple[str, dict]:
-    """The topic table as a stream source: its folder, or its file via a name filter."""
+    """The topic table as a stream source: its folder, or its file via a name filter.
+
+    In a remote store a pattern that only its name matches finds either.
+    """
     path = tables.table_path(tables_dir, tables.MESSAGES)
-    if "://" in path or os.path.isdir(path):
+    if "://" in path:
+        folder, name = path.rsplit("/", 1)
+        return f"{folder}/{{{name}}}", {}
+    if os.path.isdir(path):
         return path, {}
     return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
 

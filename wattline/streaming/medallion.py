@@ -59,6 +59,9 @@ BRONZE_SCHEMA = T.StructType(
 
 BRONZE_COLUMNS = ("raw_message", "ingestion_time")
 
+#: Keys of a micro-batch that are broadcast at most. The driver builds the broadcast and needs several hundred bytes a key.
+BROADCAST_KEYS = 50_000
+
 SILVER_SCHEMA = T.StructType(
     [
         T.StructField("event_timestamp", T.StringType()),
@@ -173,10 +176,11 @@ class SilverMerge:
 
     Keys that silver has admitted are also kept in a ``KeyedTable``, which is built from
     silver if it is missing. When the batch holds at most ``broadcast_keys`` distinct
-    keys, they are broadcast, and the admitted keys are probed without a shuffle.
+    keys, they are broadcast, and the admitted keys are probed without a shuffle. Larger
+    batches are joined by a shuffle, so that no driver holds their keys.
     """
 
-    def __init__(self, layout: Layout, broadcast_keys: int = 1_000_000, keys_per_folder: int = 1_000_000):
+    def __init__(self, layout: Layout, broadcast_keys: int = BROADCAST_KEYS, keys_per_folder: int = 1_000_000):
         self.layout = layout
         self.broadcast_keys = broadcast_keys
         schema = T.StructType([SILVER_SCHEMA[k] for k in refine.EVENT_KEY])
@@ -219,7 +223,7 @@ def _layer_reader(spark: SparkSession, files_per_batch: int | None):
 
 
 def start_silver(spark: SparkSession, layout: Layout, bounded: bool = True,
-                 files_per_batch: int | None = None, broadcast_keys: int = 1_000_000) -> StreamingQuery:
+                 files_per_batch: int | None = None, broadcast_keys: int = BROADCAST_KEYS) -> StreamingQuery:
     """Parse, validate, fill and deduplicate the bronze stream into silver."""
     stream = read_table_stream(_layer_reader(spark, files_per_batch), layout, layout.bronze, BRONZE_SCHEMA)
     merge = SilverMerge(layout, broadcast_keys)
@@ -306,7 +310,7 @@ def start_console(spark: SparkSession, layout: Layout, bounded: bool = True, row
 
 def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet",
                   options: dict | None = None, bounded: bool = True, console: bool = False,
-                  files_per_batch: int | None = None, broadcast_keys: int = 1_000_000) -> list[StreamingQuery]:
+                  files_per_batch: int | None = None, broadcast_keys: int = BROADCAST_KEYS) -> list[StreamingQuery]:
     """Keep bronze, silver and gold current from one source.
 
     ``options`` go to the source (for example ``maxFilesPerTrigger`` or
@@ -347,7 +351,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "
 
 def start_medallion(spark: SparkSession, source: str, layout: Layout, fmt: str = "parquet",
                     options: dict | None = None, console: bool = False, files_per_batch: int | None = None,
-                    broadcast_keys: int = 1_000_000) -> list[StreamingQuery]:
+                    broadcast_keys: int = BROADCAST_KEYS) -> list[StreamingQuery]:
     """Start every layer on the default trigger and return the running queries (no wait)."""
     ensure_tables(spark, layout)
     queries = [
