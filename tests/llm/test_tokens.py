@@ -32,6 +32,13 @@ def test_cached_words_give_the_ids_of_the_whole_text(encoder, documents):
         assert np.frombuffer(encoder.ids(text), "<u4").tolist() == _expected(encoder, text)
 
 
+def test_marks_after_words_take_no_room_in_the_cache():
+    fresh = tokens.TextEncoder(tokens.default_tokenizer())
+    text = "Word, word. word; word! word: (word) word? word"
+    assert np.frombuffer(fresh.ids(text), "<u4").tolist() == _expected(fresh, text)
+    assert set(fresh.first) == {"Word"} and set(fresh.later) == {"word", "(word)"}
+
+
 def test_added_tokens_keep_their_own_ids(encoder):
     fresh = Tokenizer.from_file(tokens.default_tokenizer())
     for text in ["a <|endoftext|> b", "a<|endoftext|>\n\nb  c", "<|endoftext|>", "a <|endoftext| > b"]:

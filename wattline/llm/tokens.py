@@ -18,7 +18,7 @@ from struct import pack
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker, in each of two generations (about 200 bytes a word).
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: How byte-level vocabularies write bytes: those printable in Latin-1 as themselves, the others from code point 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -35,13 +35,20 @@ class _OddSpace(Exception):
 
 
 class _WordIds(dict):
-    """Ids of words, as little-endian 32-bit bytes, worked out when first asked for."""
+    """Ids of words, as little-endian 32-bit bytes, worked out when first asked for.
 
-    def __init__(self, encode, limit: int):
+    Letters are one part for the model, and so is one of ``marks`` after them. Such words
+    are put together each time, so that only their letters take room.
+    """
+
+    def __init__(self, encode, limit: int, marks: dict[str, bytes]):
         super().__init__()
-        self.encode, self.limit, self.older = encode, limit, {}
+        self.encode, self.limit, self.marks, self.older = encode, limit, marks, {}
 
     def __missing__(self, word: str) -> bytes:
+        mark = self.marks.get(word[-1:])
+        if mark and word[:-1].isalpha():
+            return self[word[:-1]] + mark
         ids = self.older.pop(word, None)
         if ids is None:
             if not word or word[0].isspace() or word[-1].isspace():
@@ -71,9 +78,9 @@ class TextEncoder:
         if self.by_word:
             self.split, self.model = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
             self.line_feed = self._parts("\n")
-            self.marks = {m: self._parts(m) for m in ".,;:!?"}
-            self.first = _WordIds(self._parts, cached_words // 8)
-            self.later = _WordIds(self._spaced, cached_words)
+            marks = {m: self._parts(m) for m in ".,;:!?"}
+            self.first = _WordIds(self._parts, cached_words // 8, marks)
+            self.later = _WordIds(self._spaced, cached_words, marks)
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers; none for a missing text."""
@@ -91,10 +98,7 @@ class TextEncoder:
         return _as_bytes([t.id for part, _ in self.split(text) for t in self.model(part)])
 
     def _spaced(self, word: str) -> bytes:
-        """Ids of a space and ``word``; letters are one part for the model, and so is a mark after them."""
-        mark = self.marks.get(word[-1])
-        if mark and word[:-1].isalpha():
-            return self.later[word[:-1]] + mark
+        """Ids of a space and ``word``."""
         if word.isalpha():
             return _as_bytes([t.id for t in self.model(f" {word}".encode().decode("latin-1").translate(BYTE_LETTERS))])
         return self._parts(f" {word}")
