@@ -39,6 +39,20 @@ def test_marks_after_words_take_no_room_in_the_cache():
     assert set(fresh.first) == {"Word"} and set(fresh.later) == {"word", "(word)"}
 
 
+def test_plain_letters_go_to_the_model_as_they_are(monkeypatch):
+    written = []
+
+    class Letters(dict):
+        def __missing__(self, code):
+            written.append(chr(code))
+            return tokens.BYTE_LETTERS.get(code, code)
+
+    fresh = tokens.TextEncoder(tokens.default_tokenizer())
+    monkeypatch.setattr(tokens, "BYTE_LETTERS", Letters(tokens.BYTE_LETTERS))
+    assert np.frombuffer(fresh.ids("some plain words née"), "<u4").tolist() == _expected(fresh, "some plain words née")
+    assert "p" not in written and "n" in written
+
+
 def test_added_tokens_keep_their_own_ids(encoder):
     fresh = Tokenizer.from_file(tokens.default_tokenizer())
     for text in ["a <|endoftext|> b", "a<|endoftext|>\n\nb  c", "<|endoftext|>", "a <|endoftext| > b"]:

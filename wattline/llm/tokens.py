@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
-from struct import pack
+from struct import Struct
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker, in each of two generations (about 200 bytes a word).
@@ -22,6 +23,7 @@ CACHED_WORDS = 250_000
 #: How byte-level vocabularies write bytes: those printable in Latin-1 as themselves, the others from code point 256 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(BYTE_LETTERS[0x20])
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -47,8 +49,8 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         mark = self.marks.get(word[-1:])
-        if mark and word[:-1].isalpha():
-            return self[word[:-1]] + mark
+        if mark and (letters := word[:-1]).isalpha():
+            return self[letters] + mark
         ids = self.older.pop(word, None)
         if ids is None:
             if not word or word[0].isspace() or word[-1].isspace():
@@ -100,7 +102,8 @@ class TextEncoder:
     def _spaced(self, word: str) -> bytes:
         """Ids of a space and ``word``."""
         if word.isalpha():
-            return _as_bytes([t.id for t in self.model(f" {word}".encode().decode("latin-1").translate(BYTE_LETTERS))])
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return _as_bytes([t.id for t in self.model(_SPACE + letters)])
         return self._parts(f" {word}")
 
     def _line(self, line: str) -> bytes:
@@ -115,7 +118,13 @@ class TextEncoder:
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+    return _packer(len(ids))(*ids)
+
+
+@lru_cache
+def _packer(n: int) -> Callable[..., bytes]:
+    """Packs ``n`` ids; most words have few, so their formats are read once."""
+    return Struct(f"<{n}I").pack
 
 
 @lru_cache(maxsize=2)
