@@ -36,6 +36,11 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+#: What every text with a valid value has somewhere: an address with a dot, four joined numbers, or enough digits.
+HOLDS_VALUE = (
+    r"(?=[0-9@+])(?:(?<=[A-Za-z0-9._%+-])@[A-Za-z0-9-]++\.[A-Za-z0-9-]|[0-9]\.[0-9]++\.[0-9]++\.[0-9]"
+    r"|[0-9](?:[\x20-]?[0-9]){11}|\+[0-9](?:[\x20().-]*+[0-9]){8})"
+)
 WORD = r"\p{L}{4,}+"
 
 
@@ -91,7 +96,7 @@ def find(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
     """
     spark = docs.sparkSession
     known = docs.withColumn("text_id", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
-    texts = known.where(F.col(text).rlike("[0-9@]")).select(F.col("text_id").alias("id"), F.col(text).alias("text"))
+    texts = known.where(F.col(text).rlike(HOLDS_VALUE)).select(F.col("text_id").alias("id"), F.col(text).alias("text"))
     texts = texts.groupBy("id").agg(F.first("text").alias("text"))
     folder = workspace.new_run_dir(spark, "personal-data")
     base = _matches(texts, PATTERNS).where(_valid(F.col("kind"), F.col("value")))
@@ -160,7 +165,8 @@ def report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with a general name such as ``[EMAIL]`` in place of each span; overlapping spans give one.
 
-    Other columns are returned as they are, whatever their names.
+    Other columns are returned as they are, whatever their names. Only texts that may
+    hold a value are moved to meet their spans; the others stay where they are.
     """
     plain = columns.set_aside(docs, text)
     known, spans = find(plain, text)
@@ -181,5 +187,7 @@ def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
 
     rest = F.substring(source, (F.element_at("_cuts", -1)["end"] + 1).cast("int"), F.char_length(source))
     clean = F.when(F.col("_cuts").isNull(), source).otherwise(F.concat(F.array_join(F.transform("_cuts", piece), ""), rest))
-    joined = known.join(cuts.withColumnRenamed("id", "_id"), F.col("text_id") == F.col("_id"), "left")
-    return joined.select(*(clean.alias(c) if c == text else c for c in plain.columns)).toDF(*docs.columns)
+    holds_value = F.coalesce(source.rlike(HOLDS_VALUE), F.lit(False))
+    joined = known.where(holds_value).join(cuts.withColumnRenamed("id", "_id"), F.col("text_id") == F.col("_id"), "left")
+    changed = joined.select(*(clean.alias(c) if c == text else c for c in plain.columns))
+    return changed.union(plain.where(~holds_value)).toDF(*docs.columns)
